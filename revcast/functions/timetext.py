@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 
 HOUR_TEXT = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2})$"
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+EPOCH_TEXT = "1970-01-01 00:00:00"
+
+
+def _epoch() -> Column:
+    return F.lit(EPOCH_TEXT).cast("timestamp_ntz")
 
 
 def _col(c) -> Column:
@@ -83,11 +87,11 @@ def compact_stamp(ts) -> Column:
 
 def epoch_seconds(ts) -> Column:
     """Whole seconds since 1970-01-01 00:00 of a zone-less timestamp."""
-    return F.timestamp_diff("SECOND", EPOCH, _col(ts))
+    return F.timestamp_diff("SECOND", _epoch(), _col(ts))
 
 
 def from_epoch_seconds(seconds) -> Column:
-    return F.timestamp_add("SECOND", _col(seconds), EPOCH)
+    return F.timestamp_add("SECOND", _col(seconds), _epoch())
 
 
 # Extraction runs every three hours at minute 15 (00:15, 03:15, ..., 21:15 UTC).

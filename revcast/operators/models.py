@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from revcast.functions.timetext import day_of
 from revcast.schemas import KEY
 
-DEFAULT_TIEBREAK = (F.col("temperature_2m").desc_nulls_last(), F.col("relativehumidity_2m").desc_nulls_last())
+def default_tiebreak() -> tuple[Column, ...]:
+    """Higher temperature first, then higher humidity, NULLs last."""
+    return (F.col("temperature_2m").desc_nulls_last(), F.col("relativehumidity_2m").desc_nulls_last())
 
 
 def keep_first(df: DataFrame, keys, order: tuple[Column, ...]) -> DataFrame:
@@ -19,10 +21,10 @@ def keep_first(df: DataFrame, keys, order: tuple[Column, ...]) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def deduplicated(hourly: DataFrame, tiebreak: tuple[Column, ...] = DEFAULT_TIEBREAK) -> DataFrame:
+def deduplicated(hourly: DataFrame, tiebreak: tuple[Column, ...] | None = None) -> DataFrame:
     """One row per (time, city): the four stored columns of the first row by ``tiebreak``."""
     rows = hourly.select("time", "temperature_2m", "relativehumidity_2m", "city")
-    return keep_first(rows, KEY, tiebreak)
+    return keep_first(rows, KEY, tiebreak or default_tiebreak())
 
 
 def daily_summary(hourly: DataFrame) -> DataFrame:
