@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from revcast.functions.timetext import iso_utc
+from revcast.functions.timetext import epoch_seconds, from_epoch_seconds, iso_utc
 
 MARKER_NAME = ".success"
 
@@ -76,4 +76,5 @@ def batch_start(prefix: Column) -> Column:
     sign = F.when(g(9) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset_minutes = sign * (off_h * 60 + off_m)
     valid = matched & (second <= 59) & (off_h <= 23) & (off_m <= 59)
-    return F.when(valid, F.timestamp_add("MINUTE", -offset_minutes, local))
+    fraction = F.concat(F.lit("0."), fraction).cast("decimal(8,6)")
+    return F.when(valid, from_epoch_seconds(epoch_seconds(local) - offset_minutes * 60, fraction))

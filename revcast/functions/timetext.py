@@ -14,12 +14,6 @@ from pyspark.sql import functions as F
 
 HOUR_TEXT = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2})$"
 
-EPOCH_TEXT = "1970-01-01 00:00:00"
-
-
-def _epoch() -> Column:
-    return F.lit(EPOCH_TEXT).cast("timestamp_ntz")
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -85,13 +79,32 @@ def compact_stamp(ts) -> Column:
     )
 
 
-def epoch_seconds(ts) -> Column:
-    """Whole seconds since 1970-01-01 00:00 of a zone-less timestamp."""
-    return F.timestamp_diff("SECOND", _epoch(), _col(ts))
+EPOCH_DATE = "1970-01-01"
 
 
-def from_epoch_seconds(seconds) -> Column:
-    return F.timestamp_add("SECOND", _col(seconds), _epoch())
+def epoch_seconds(ts) -> Column:
+    """Whole seconds since 1970-01-01 00:00 of a zone-less timestamp.
+
+    Built from the date and clock fields, which never shift; arithmetic
+    helpers on timestamps can pass through the session zone and move values
+    that fall in a daylight-saving gap there."""
+    ts = _col(ts)
+    days = F.datediff(F.to_date(ts), F.lit(EPOCH_DATE).cast("date")).cast("bigint")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
+def from_epoch_seconds(seconds, fraction=None) -> Column:
+    """The zone-less timestamp ``seconds`` whole seconds (plus a decimal
+    ``fraction`` of a second, if given) after 1970-01-01 00:00."""
+    seconds = _col(seconds).cast("bigint")
+    days = F.floor(seconds / 86400)
+    rest = seconds - days * 86400
+    d = F.date_add(F.lit(EPOCH_DATE).cast("date"), days.cast("int"))
+    return F.make_timestamp_ntz(
+        F.year(d), F.month(d), F.dayofmonth(d),
+        F.floor(rest / 3600).cast("int"), F.floor((rest % 3600) / 60).cast("int"),
+        (rest % 60).cast("int") if fraction is None else ((rest % 60).cast("decimal(8,6)") + _col(fraction)).cast("decimal(8,6)"),
+    )
 
 
 # Extraction runs every three hours at minute 15 (00:15, 03:15, ..., 21:15 UTC).
@@ -99,15 +112,24 @@ SCHEDULE_SECONDS = 3 * 3600
 SCHEDULE_OFFSET_SECONDS = 15 * 60
 
 
-def schedule_window(ts) -> Column:
-    """Start of the 3-hour scheduling interval holding ``ts``; a boundary opens the next one."""
+def schedule_window_seconds(ts) -> Column:
+    """Epoch seconds of the start of the 3-hour scheduling interval holding ``ts``."""
     secs = epoch_seconds(ts) - F.lit(SCHEDULE_OFFSET_SECONDS)
     k = F.floor(secs / F.lit(SCHEDULE_SECONDS))
-    return from_epoch_seconds(k * SCHEDULE_SECONDS + SCHEDULE_OFFSET_SECONDS)
+    return k * SCHEDULE_SECONDS + SCHEDULE_OFFSET_SECONDS
+
+
+def schedule_window(ts) -> Column:
+    """Start of the 3-hour scheduling interval holding ``ts``; a boundary opens the next one."""
+    return from_epoch_seconds(schedule_window_seconds(ts))
+
+
+def schedule_window_end(ts) -> Column:
+    return from_epoch_seconds(schedule_window_seconds(ts) + SCHEDULE_SECONDS)
 
 
-def next_schedule_at_or_after(ts) -> Column:
-    """The first scheduled interval start that is not before ``ts``."""
+def next_schedule_seconds(ts) -> Column:
+    """Epoch seconds of the first scheduled interval start that is not before ``ts``."""
     secs = epoch_seconds(ts) - F.lit(SCHEDULE_OFFSET_SECONDS)
     k = F.ceil(secs / F.lit(SCHEDULE_SECONDS))
-    return from_epoch_seconds(k * SCHEDULE_SECONDS + SCHEDULE_OFFSET_SECONDS)
+    return k * SCHEDULE_SECONDS + SCHEDULE_OFFSET_SECONDS

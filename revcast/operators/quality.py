@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revcast.functions.timetext import canonical_hour_text, hour_of
+from revcast.functions.timetext import canonical_hour_text, epoch_seconds, from_epoch_seconds, hour_of
 from revcast.operators.revisions import same_values
 
 
@@ -62,16 +62,22 @@ def coverage_runs(staging: DataFrame) -> DataFrame:
     evenly.  Only the starts and ends are then numbered per city to pair the
     k-th start with the k-th end; a city has at most as many runs as hours in
     the span, so those windows stay small however busy the station is."""
-    hours = staging.select("city", hour_of(F.col("time"), strict=False).alias("h")).where(F.col("h").isNotNull()).distinct()
-    after = hours.select("city", F.timestamp_add("HOUR", F.lit(1), F.col("h")).alias("h"))
-    before = hours.select("city", F.timestamp_add("HOUR", F.lit(-1), F.col("h")).alias("h"))
+    hours = (
+        staging.select("city", epoch_seconds(hour_of(F.col("time"), strict=False)).alias("h"))
+        .where(F.col("h").isNotNull())
+        .distinct()
+    )
+    after = hours.select("city", (F.col("h") + 3600).alias("h"))
+    before = hours.select("city", (F.col("h") - 3600).alias("h"))
     starts = hours.join(after, ["city", "h"], "left_anti")
     ends = hours.join(before, ["city", "h"], "left_anti")
     w = Window.partitionBy("city").orderBy("h")
-    starts = starts.select("city", F.col("h").alias("run_start"), F.row_number().over(w).alias("_k"))
-    ends = ends.select("city", F.col("h").alias("run_end"), F.row_number().over(w).alias("_k"))
+    starts = starts.select("city", F.col("h").alias("_start"), F.row_number().over(w).alias("_k"))
+    ends = ends.select("city", F.col("h").alias("_end"), F.row_number().over(w).alias("_k"))
     runs = starts.join(ends, ["city", "_k"])
     return runs.select(
-        "city", "run_start", "run_end",
-        (F.timestamp_diff("HOUR", F.col("run_start"), F.col("run_end")) + 1).cast("bigint").alias("hours"),
+        "city",
+        from_epoch_seconds(F.col("_start")).alias("run_start"),
+        from_epoch_seconds(F.col("_end")).alias("run_end"),
+        ((F.col("_end") - F.col("_start")) / 3600 + 1).cast("bigint").alias("hours"),
     )

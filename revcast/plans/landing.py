@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcast.functions.numbers import measure_ok, measure_value
-from revcast.functions.timetext import next_schedule_at_or_after, SCHEDULE_SECONDS
+from revcast.functions.timetext import SCHEDULE_SECONDS, epoch_seconds, from_epoch_seconds, next_schedule_seconds
 from revcast.operators import batches
 from revcast.schemas import MEASURES
 from revcast.sources.landing import inventory, parse_csv_objects
@@ -173,11 +173,10 @@ def missed_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     made grow with the time span, not with the number of objects."""
     starts = batches.parsed_batches(_objects(spark, tables_dir)).select("bucket", "batch_start")
     span = starts.groupBy("bucket").agg(F.min("batch_start").alias("lo"), F.max("batch_start").alias("hi"))
-    first = next_schedule_at_or_after(F.col("lo"))
-    step = F.make_dt_interval(secs=F.lit(SCHEDULE_SECONDS))
-    schedule = span.where(first <= F.col("hi")).select(
-        "bucket", F.explode(F.sequence(first, F.col("hi"), step)).alias("interval_start")
-    )
+    first, last = next_schedule_seconds(F.col("lo")), epoch_seconds(F.col("hi"))
+    schedule = span.where(first <= last).select(
+        "bucket", F.explode(F.sequence(first, last, F.lit(SCHEDULE_SECONDS).cast("bigint"))).alias("_s")
+    ).select("bucket", from_epoch_seconds(F.col("_s")).alias("interval_start"))
     taken = starts.select("bucket", F.col("batch_start").alias("interval_start"))
     return schedule.join(taken, ["bucket", "interval_start"], "left_anti")
 
