@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcast.functions.timetext import day_text
+from revcast.operators.loading import LoadRejected
 from revcast.operators.upsert import STAGING_COLUMNS, key_violations, upsert
 from revcast.schemas import KEY, STAGING
 from revcast.sources.tables import DayPartitionedTable, new_workspace
@@ -15,10 +16,6 @@ from revcast.sources.tables import DayPartitionedTable, new_workspace
 MAX_TOUCHED_DAYS = 100_000
 
 
-class LoadRejected(ValueError):
-    """A load that would break staging's constraints; nothing was written."""
-
-
 def staging_table(spark: SparkSession, path: str) -> DayPartitionedTable:
     return DayPartitionedTable(spark, path, STAGING)
 
