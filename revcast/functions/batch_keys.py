@@ -6,10 +6,10 @@ holds one station's rows and the empty ``<prefix>/.success`` commits it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revcast.functions.timetext import epoch_seconds, from_epoch_seconds, iso_utc
+from revcast.functions.timetext import iso_utc
 
 MARKER_NAME = ".success"
 
@@ -56,25 +56,28 @@ def trim_slashes(prefix: Column) -> Column:
 def batch_start(prefix: Column) -> Column:
     """UTC instant of the text before the first ``@``, NULL when it does not parse.
 
-    A start without an offset means UTC; the text after ``@`` is ignored."""
+    A start without an offset means UTC; the text after ``@`` is ignored.
+    The offset is applied as a day-time interval, which never passes
+    through the session time zone."""
     text = F.regexp_replace(F.substring_index(prefix, "@", 1), r"^\s+|\s+$", "")
 
     def g(i: int) -> Column:
         return F.regexp_extract(text, BATCH_START_TEXT, i)
 
-    matched = text.rlike(BATCH_START_TEXT)
-    hour = F.when(g(4) != "", g(4).try_cast("int")).otherwise(F.lit(0))
-    minute = F.when(g(5) != "", g(5).try_cast("int")).otherwise(F.lit(0))
-    second = F.when(g(6) != "", g(6).try_cast("int")).otherwise(F.lit(0))
-    fraction = F.rpad(g(7), 6, "0")
-    seconds = F.concat(F.lpad(second.cast("string"), 2, "0"), F.lit("."), fraction).try_cast("decimal(8,6)")
+    def int_or_zero(i: int) -> Column:
+        return F.when(g(i) != "", g(i).try_cast("int")).otherwise(F.lit(0))
+
+    second = int_or_zero(6)
+    seconds = F.concat(F.lpad(second.cast("string"), 2, "0"), F.lit("."), F.rpad(g(7), 6, "0")).try_cast("decimal(8,6)")
     local = F.try_make_timestamp_ntz(
-        g(1).try_cast("int"), g(2).try_cast("int"), g(3).try_cast("int"), hour, minute, seconds
+        g(1).try_cast("int"), g(2).try_cast("int"), g(3).try_cast("int"), int_or_zero(4), int_or_zero(5), seconds
     )
-    off_h = F.when(g(10) != "", g(10).try_cast("int")).otherwise(F.lit(0))
-    off_m = F.when(g(11) != "", g(11).try_cast("int")).otherwise(F.lit(0))
+    off_h, off_m = int_or_zero(10), int_or_zero(11)
     sign = F.when(g(9) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_minutes = sign * (off_h * 60 + off_m)
-    valid = matched & (second <= 59) & (off_h <= 23) & (off_m <= 59)
-    fraction = F.concat(F.lit("0."), fraction).cast("decimal(8,6)")
-    return F.when(valid, from_epoch_seconds(epoch_seconds(local) - offset_minutes * 60, fraction))
+    valid = text.rlike(BATCH_START_TEXT) & (second <= 59) & (off_h <= 23) & (off_m <= 59)
+    return F.when(valid, local - F.make_dt_interval(mins=sign * (off_h * 60 + off_m)))
+
+
+def with_batch_start(df: DataFrame, prefix: str = "prefix", out: str = "batch_start") -> DataFrame:
+    """Add ``out``, the parsed start instant of ``prefix`` (see ``batch_start``)."""
+    return df.withColumn(out, batch_start(F.col(prefix)))

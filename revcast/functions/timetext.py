@@ -95,16 +95,14 @@ def epoch_seconds(ts) -> Column:
 
 def from_epoch_seconds(seconds, fraction=None) -> Column:
     """The zone-less timestamp ``seconds`` whole seconds (plus a decimal
-    ``fraction`` of a second, if given) after 1970-01-01 00:00."""
-    seconds = _col(seconds).cast("bigint")
-    days = F.floor(seconds / 86400)
-    rest = seconds - days * 86400
-    d = F.date_add(F.lit(EPOCH_DATE).cast("date"), days.cast("int"))
-    return F.make_timestamp_ntz(
-        F.year(d), F.month(d), F.dayofmonth(d),
-        F.floor(rest / 3600).cast("int"), F.floor((rest % 3600) / 60).cast("int"),
-        (rest % 60).cast("int") if fraction is None else ((rest % 60).cast("decimal(8,6)") + _col(fraction)).cast("decimal(8,6)"),
-    )
+    ``fraction`` of a second, if given) after 1970-01-01 00:00.
+
+    A zone-less timestamp plus a day-time interval never passes through a
+    time zone."""
+    secs = _col(seconds).cast("decimal(18,6)")
+    if fraction is not None:
+        secs = secs + _col(fraction)
+    return F.lit(f"{EPOCH_DATE} 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=secs.cast("decimal(18,6)"))
 
 
 # Extraction runs every three hours at minute 15 (00:15, 03:15, ..., 21:15 UTC).

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from revcast.functions.batch_keys import (
     MARKER_NAME,
-    batch_start,
+    with_batch_start,
     first_segment,
     is_batch_key,
     is_csv_under_prefix,
@@ -38,11 +38,7 @@ def distinct_batches(objects: DataFrame) -> DataFrame:
 
 def parsed_batches(objects: DataFrame) -> DataFrame:
     """Distinct batches whose start parses, with ``batch_start`` in UTC."""
-    return (
-        distinct_batches(objects)
-        .withColumn("batch_start", batch_start(F.col("prefix")))
-        .where(F.col("batch_start").isNotNull())
-    )
+    return with_batch_start(distinct_batches(objects)).where(F.col("batch_start").isNotNull())
 
 
 def commit_markers(objects: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revcast.functions.numbers import measure_ok, measure_value
+from revcast.functions.numbers import measure_value
 from revcast.operators.revisions import last_writes
 from revcast.schemas import MEASURES
 
@@ -23,12 +23,17 @@ class LoadRejected(ValueError):
 
 
 def typed_rows(rows: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-    """``keep`` columns, the key text, the measures as floats and a ``violation`` flag."""
-    bad_key = F.col("city").isNull() | F.col("time").isNull()
-    bad_number = ~(measure_ok(F.col("temperature_2m")) & measure_ok(F.col("relativehumidity_2m")))
-    return rows.select(
-        *keep, "time", "city", *[measure_value(F.col(m)).alias(m) for m in MEASURES], (bad_key | bad_number).alias("violation")
-    )
+    """``keep`` columns, the key text, the measures as floats and a ``violation`` flag.
+
+    Each measure text is converted once; the flag compares text and value."""
+    texts = [F.col(m).alias(f"_{m}_text") for m in MEASURES]
+    values = [measure_value(F.col(m)).alias(m) for m in MEASURES]
+    staged = rows.select(*keep, "time", "city", *texts, *values)
+    violation = F.col("city").isNull() | F.col("time").isNull()
+    for m in MEASURES:
+        text = F.col(f"_{m}_text")
+        violation = violation | (text.isNotNull() & (text != "") & F.col(m).isNull())
+    return staged.select(*keep, "time", "city", *MEASURES, violation.alias("violation"))
 
 
 def validate(typed: DataFrame) -> dict:

@@ -63,8 +63,9 @@ def coverage_runs(staging: DataFrame) -> DataFrame:
     k-th start with the k-th end; a city has at most as many runs as hours in
     the span, so those windows stay small however busy the station is."""
     hours = (
-        staging.select("city", epoch_seconds(hour_of(F.col("time"), strict=False)).alias("h"))
-        .where(F.col("h").isNotNull())
+        staging.select("city", hour_of(F.col("time"), strict=False).alias("_ts"))
+        .where(F.col("_ts").isNotNull())
+        .select("city", epoch_seconds(F.col("_ts")).alias("h"))
         .distinct()
     )
     after = hours.select("city", (F.col("h") + 3600).alias("h"))

@@ -18,15 +18,24 @@ from pyspark.sql import types as T
 
 from revcast.schemas import CSV_COLUMNS, OBJECTS
 
-# Widest CSV row parsed; fields beyond it are ignored like any extra column.
-MAX_FIELDS = 32
-_FIELDS_SCHEMA = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
-_CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
+# A comma outside double quotes: followed by an even number of quotes.
+_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
-def _fields(line: Column) -> Column:
-    parsed = F.from_csv(line, _FIELDS_SCHEMA, _CSV_OPTIONS)
-    return F.array(*[parsed[f"f{i}"] for i in range(MAX_FIELDS)])
+def _unquoted(field: Column) -> Column:
+    """A quoted field without its quotes and with doubled quotes undone."""
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    inner = F.substring(field, F.lit(2), F.length(field) - 2)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def csv_fields(line: Column) -> Column:
+    """The fields of one CSV line as an array of text.
+
+    Built from ``split`` and ``transform``, a small expression: Catalyst may
+    copy it into every filter pushed below it without growing the generated
+    code much."""
+    return F.transform(F.split(line, _FIELD_SEPARATOR), _unquoted)
 
 
 def object_lines(content: Column) -> Column:
@@ -41,23 +50,24 @@ def parse_csv_objects(objects: DataFrame, columns=CSV_COLUMNS, keep=("bucket", "
     ``line_no`` from 1.  Each value binds to the column its header names; a
     column absent from the header, or missing from a short row, is NULL; extra
     columns are ignored; empty fields are NULL; other text is kept as is.
+
     """
+    keep = list(keep)
     lines = object_lines(F.col("content"))
-    header = _fields(F.element_at(lines, 1))
     data_lines = F.filter(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))), lambda x: x != "")
+    # Lines are split before the explode, so each row's fields arrive as the
+    # generator's output: an attribute later projections and filters share.
     staged = objects.select(
-        *keep,
-        F.array(*[F.array_position(header, c) for c in columns]).alias("_pos"),
-        data_lines.alias("_lines"),
+        *keep, csv_fields(F.element_at(lines, 1)).alias("_hdr"), F.transform(data_lines, csv_fields).alias("_rows")
     )
-    exploded = staged.select(*keep, "_pos", F.posexplode("_lines").alias("_i", "_line"))
-    fields = _fields(F.col("_line"))
+    staged = staged.select(*keep, F.array(*[F.array_position("_hdr", c) for c in columns]).alias("_pos"), "_rows")
+    fields = staged.select(*keep, "_pos", F.posexplode("_rows").alias("_i", "_f"))
     values = []
     for n, c in enumerate(columns):
         pos = F.col("_pos")[n]
-        v = F.when(pos > 0, F.try_element_at(fields, pos.cast("int")))
+        v = F.when(pos > 0, F.try_element_at(F.col("_f"), pos.cast("int")))
         values.append(F.nullif(v, F.lit("")).alias(c))
-    return exploded.select(*keep, (F.col("_i") + 1).cast("int").alias("line_no"), *values)
+    return fields.select(*keep, (F.col("_i") + 1).cast("int").alias("line_no"), *values)
 
 
 def read_object_folders(spark: SparkSession, root: str) -> DataFrame:

@@ -62,6 +62,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Tasks (and so files) per table partition when writing: enough to spread
+# one large day over the cluster, few enough to keep files large.
+FILES_PER_PARTITION = 8
+
+
+def _spread(columns, n: int):
+    """A value in [0, n) from a hash of ``columns``: splits one partition's
+    rows over ``n`` write tasks."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(n))
+
+
 class DayPartitionedTable:
     """A Parquet table partitioned by the day text of its ``time`` column.
 
@@ -99,19 +110,20 @@ class DayPartitionedTable:
     def with_day(self, df: DataFrame) -> DataFrame:
         return df.select(*[f.name for f in self.schema.fields]).withColumn("day", day_text(F.col("time")))
 
-    def overwrite_days(self, df: DataFrame) -> None:
-        """Replace exactly the day partitions present in ``df``."""
+    def overwrite_days(self, df: DataFrame, files_per_day: int = FILES_PER_PARTITION) -> None:
+        """Replace exactly the day partitions present in ``df``; each day is
+        written by up to ``files_per_day`` tasks."""
         (
             self.with_day(df)
-            .repartition("day")
+            .repartition("day", _spread(list(KEY), files_per_day))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")
             .parquet(self.path)
         )
 
-    def replace_all(self, df: DataFrame) -> None:
-        self.with_day(df).repartition("day").write.mode("overwrite").partitionBy("day").parquet(self.path)
+    def replace_all(self, df: DataFrame, files_per_day: int = FILES_PER_PARTITION) -> None:
+        self.with_day(df).repartition("day", _spread(list(KEY), files_per_day)).write.mode("overwrite").partitionBy("day").parquet(self.path)
 
     def duplicate_keys(self, keys=KEY) -> DataFrame:
         return self.read().groupBy(*keys).count().where("count > 1")
@@ -132,3 +144,67 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, root: str) -> D
     else:
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
     return spark.table(name)
+
+
+class PartitionedTable:
+    """A Parquet table partitioned by a text column derived from each row.
+
+    ``part_of`` maps a DataFrame holding the table's columns to the partition
+    value of each row; it must depend only on the row's key, so a key never
+    moves between partitions.  Writers replace only the partitions present in
+    what they write (dynamic partition overwrite).
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, part_of, part_name: str = "part"):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.part_of = part_of
+        self.part_name = part_name
+        self.stored_schema = T.StructType(list(schema.fields) + [T.StructField(part_name, T.StringType(), True)])
+
+    def exists(self) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(hpath)
+
+    def create_if_absent(self) -> bool:
+        if self.exists():
+            return False
+        self.spark.createDataFrame([], self.stored_schema).write.mode("errorifexists").partitionBy(self.part_name).parquet(self.path)
+        return True
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.stored_schema).parquet(self.path)
+
+    def rows(self) -> DataFrame:
+        return self.read().select(*[f.name for f in self.schema.fields])
+
+    def read_parts(self, parts: list[str]) -> DataFrame:
+        """Rows of the listed partitions only (the filter prunes the scan)."""
+        return self.read().where(F.col(self.part_name).isin(parts)).select(*[f.name for f in self.schema.fields])
+
+    def with_part(self, df: DataFrame) -> DataFrame:
+        df = df.select(*[f.name for f in self.schema.fields])
+        return df.withColumn(self.part_name, self.part_of(df))
+
+    def parts_in(self, df: DataFrame, limit: int) -> list[str]:
+        """Distinct partition values of ``df``; more than ``limit`` is an error."""
+        parts = self.with_part(df).select(self.part_name).distinct().limit(limit + 1).collect()
+        if len(parts) > limit:
+            raise ValueError(f"more than {limit} partitions touched at once")
+        return [r[0] for r in parts]
+
+    def overwrite_parts(self, df: DataFrame, files_per_part: int = FILES_PER_PARTITION) -> None:
+        """Replace exactly the partitions present in ``df``; each is written
+        by up to ``files_per_part`` tasks, so one large partition never lands
+        in a single task."""
+        (
+            self.with_part(df)
+            .repartition(self.part_name, _spread(df.columns, files_per_part))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(self.part_name)
+            .parquet(self.path)
+        )

@@ -25,11 +25,12 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "Europe/Rome")
+        .config("spark.driver.memory", "4g")
     )
+    if not SparkSession.getActiveSession():
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="revcast-tests-"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="revcast-tests-"))
     yield session
 
 

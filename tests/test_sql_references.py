@@ -9,7 +9,7 @@ import pytest
 
 from tests.oracle import assert_same
 
-PLAN_MODULES = ("load_log", "staging", "viewer", "landing", "extract", "ingest")
+PLAN_MODULES = ("load_log", "staging", "viewer", "landing", "extract", "ingest", "streams")
 
 
 def _references():
