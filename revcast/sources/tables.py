@@ -62,15 +62,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-# Tasks (and so files) per table partition when writing: enough to spread
-# one large day over the cluster, few enough to keep files large.
-FILES_PER_PARTITION = 8
-
-
-def _spread(columns, n: int):
-    """A value in [0, n) from a hash of ``columns``: splits one partition's
-    rows over ``n`` write tasks."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(n))
+def _ranged(df: DataFrame, part: str, columns) -> DataFrame:
+    """Range-partition rows on (partition value, ``columns``) before a
+    partitioned write.  Each task takes one contiguous range, so it writes
+    one file for each table partition it touches: a large partition is split
+    over many tasks and small ones share a task, and adaptive execution
+    merges ranges that came out small."""
+    return df.repartitionByRange(F.col(part), *[F.col(c) for c in columns])
 
 
 class DayPartitionedTable:
@@ -110,20 +108,18 @@ class DayPartitionedTable:
     def with_day(self, df: DataFrame) -> DataFrame:
         return df.select(*[f.name for f in self.schema.fields]).withColumn("day", day_text(F.col("time")))
 
-    def overwrite_days(self, df: DataFrame, files_per_day: int = FILES_PER_PARTITION) -> None:
-        """Replace exactly the day partitions present in ``df``; each day is
-        written by up to ``files_per_day`` tasks."""
+    def overwrite_days(self, df: DataFrame) -> None:
+        """Replace exactly the day partitions present in ``df``."""
         (
-            self.with_day(df)
-            .repartition("day", _spread(list(KEY), files_per_day))
+            _ranged(self.with_day(df), "day", KEY)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")
             .parquet(self.path)
         )
 
-    def replace_all(self, df: DataFrame, files_per_day: int = FILES_PER_PARTITION) -> None:
-        self.with_day(df).repartition("day", _spread(list(KEY), files_per_day)).write.mode("overwrite").partitionBy("day").parquet(self.path)
+    def replace_all(self, df: DataFrame) -> None:
+        _ranged(self.with_day(df), "day", KEY).write.mode("overwrite").partitionBy("day").parquet(self.path)
 
     def duplicate_keys(self, keys=KEY) -> DataFrame:
         return self.read().groupBy(*keys).count().where("count > 1")
@@ -196,13 +192,10 @@ class PartitionedTable:
             raise ValueError(f"more than {limit} partitions touched at once")
         return [r[0] for r in parts]
 
-    def overwrite_parts(self, df: DataFrame, files_per_part: int = FILES_PER_PARTITION) -> None:
-        """Replace exactly the partitions present in ``df``; each is written
-        by up to ``files_per_part`` tasks, so one large partition never lands
-        in a single task."""
+    def overwrite_parts(self, df: DataFrame) -> None:
+        """Replace exactly the partitions present in ``df``."""
         (
-            self.with_part(df)
-            .repartition(self.part_name, _spread(df.columns, files_per_part))
+            _ranged(self.with_part(df), self.part_name, [f.name for f in self.schema.fields][:2])
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.part_name)
