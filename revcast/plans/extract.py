@@ -371,3 +371,22 @@ def raw_json_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_workspace(spark, "raw_json_archive")
     append_to_archive(_responses(spark, tables_dir), f"{root}/archive")
     return read_archive(spark, f"{root}/archive").select("response_id", "city", "fetched_at", "stamp", "body")
+
+
+def fetch_interval(spark: SparkSession, stations: DataFrame, interval_start: str, interval_end: str, url: str,
+                   transport=None, concurrency: int = 8, strict: bool = True) -> DataFrame:
+    """Fetch one forecast per station for the data interval
+    ``[interval_start, interval_end)`` (zone-less UTC text) from ``url``.
+
+    Each response is returned with its station, interval, fetch time and
+    HTTP status; with ``strict`` an HTTP error or a body that is not JSON
+    fails the job."""
+    from revcast.sources.http import fetch_forecasts
+
+    interval = spark.createDataFrame([(interval_start, interval_end)], "s string, e string").select(
+        F.col("s").cast("timestamp_ntz").alias("interval_start"), F.col("e").cast("timestamp_ntz").alias("interval_end")
+    )
+    items = extraction.fanout(stations, interval)
+    requests = extraction.request_params(items).join(items.select("location_id", "interval_start", "city", "interval_end"),
+                                                     ["location_id", "interval_start"])
+    return fetch_forecasts(requests, url, transport=transport, concurrency=concurrency, strict=strict)

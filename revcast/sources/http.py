@@ -67,7 +67,7 @@ def fetch_forecasts(requests: DataFrame, url: str, transport: Transport | None =
         for pdf in batches:
             out = []
             for rec in pdf.to_dict("records"):
-                params = {c: rec[c] for c in param_cols}
+                params = {c: (None if pd.isna(rec[c]) else rec[c]) for c in param_cols}
                 status, body = send(url, params, timeout)
                 if strict and (status != 200 or not _is_json(body)):
                     raise RuntimeError(f"forecast request failed for station {rec['location_id']}: status {status}")
