@@ -6,6 +6,8 @@ back.  Only the days that receive rows are rewritten."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ def load_chosen_batches(spark: SparkSession, root: str, objects: DataFrame, chos
     winners, _ = prepared_load(rows, order)
     load_audit_of(objects, chosen).write.mode("errorifexists").parquet(f"{root}/load_report")
     upsert_into(table, winners)
-    rebuild_models_from(spark, table.rows(), f"{root}/models", prefix=f"t{root.rsplit('/', 1)[-1][:12]}_")
+    rebuild_models_from(spark, table.rows(), f"{root}/models", prefix=f"load_{uuid.uuid4().hex[:12]}_")
     return table.rows()
 
 
