@@ -1,20 +1,17 @@
 """Writing objects to a landing store laid out as folders: ``<root>/<key>``.
 
 Batch CSV files and commit markers have fixed keys (``<prefix>/<city>.csv``,
-``<prefix>/.success``), which Spark's partitioned writers cannot produce, so
-each group of rows is written by the task that holds it through
-``pyarrow.fs``.  A task retry rewrites the same key with the same bytes, so
+``<prefix>/.success``), which Spark's partitioned writers cannot produce.
+The text of each object is built JVM-side; then the task holding it writes
+it through ``pyarrow.fs``.  A task retry rewrites the same key with the same bytes, so
 writes are idempotent.  Nothing here deletes a path.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revcast.schemas import CSV_COLUMNS
 
@@ -34,20 +31,29 @@ def _write_bytes(fs, path: str, data: bytes) -> None:
         out.write(data)
 
 
-def csv_text(rows: pd.DataFrame, columns=CSV_COLUMNS) -> str:
-    """Header line, then one line per row; NULL is an empty field; CRLF line ends."""
-    buf = io.StringIO()
-    writer = csv.writer(buf, lineterminator="\r\n")
-    writer.writerow(columns)
-    for rec in rows[list(columns)].itertuples(index=False):
-        writer.writerow(["" if v is None or (isinstance(v, float) and pd.isna(v)) else _text(v) for v in rec])
-    return buf.getvalue()
+def csv_field(value) -> Column:
+    """One CSV field: NULL is empty; text holding a comma, quote or line
+    break is quoted with its quotes doubled; numbers use Spark's text form."""
+    text = F.coalesce(value.cast("string"), F.lit(""))
+    needs_quotes = text.rlike('[",\r\n]')
+    return F.when(needs_quotes, F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(text)
+
 
+def csv_objects_text(rows: DataFrame, group_keys: tuple[str, ...], order: str = "line_no", columns=CSV_COLUMNS) -> DataFrame:
+    """One row per object: the group keys, ``key``, the row count and the
+    object's text (header, then one CRLF-ended line per row in ``order``).
 
-def _text(v) -> str:
-    if isinstance(v, float):
-        return repr(v)
-    return str(v)
+    The text is built JVM-side; a group is one station's rows of one
+    interval, a bounded handful, so collecting its lines is safe."""
+    line = F.concat_ws(",", *[csv_field(F.col(c)) for c in columns])
+    lines = rows.select(*group_keys, "key", F.struct(F.col(order).alias("o"), line.alias("l")).alias("_line"))
+    grouped = lines.groupBy(*group_keys, "key").agg(F.array_sort(F.collect_list("_line")).alias("_lines"))
+    body = F.concat_ws("\r\n", F.transform(F.col("_lines"), lambda x: x["l"]))
+    header = ",".join(columns)
+    return grouped.select(
+        *group_keys, "key", F.size("_lines").cast("bigint").alias("rows"),
+        F.concat(F.lit(header + "\r\n"), body, F.lit("\r\n")).alias("content"),
+    )
 
 
 def write_csv_objects(rows: DataFrame, root: str, group_keys: tuple[str, ...], order: str = "line_no") -> DataFrame:
@@ -55,23 +61,19 @@ def write_csv_objects(rows: DataFrame, root: str, group_keys: tuple[str, ...], o
 
     ``rows`` carries a ``key`` column (equal within a group) and the landed
     columns.  Returns one row per object: the group keys, ``key`` and the
-    number of data rows.  A group is one station's rows of one interval, a
-    bounded handful of rows."""
-    key_fields = [rows.schema[k] for k in group_keys]
-    out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields) + ", key string, rows bigint"
+    number of data rows."""
+    texts = csv_objects_text(rows, group_keys, order)
+    out_schema = T.StructType([f for f in texts.schema.fields if f.name != "content"])
     root_uri = root.rstrip("/")
 
-    def write_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    def write_part(batches):
         fs, base = _filesystem(root_uri)
-        pdf = pdf.sort_values(order)
-        key = pdf["key"].iloc[0]
-        _write_bytes(fs, f"{base}/{key}", csv_text(pdf).encode("utf-8"))
-        out = {k: [pdf[k].iloc[0]] for k in group_keys}
-        out.update(key=[key], rows=[len(pdf)])
-        return pd.DataFrame(out)
-
-    cols = [*group_keys, "key", order, *CSV_COLUMNS]
-    return rows.select(*cols).groupBy(*group_keys).applyInPandas(write_group, out_schema)
+        for pdf in batches:
+            for key, content in zip(pdf["key"], pdf["content"]):
+                _write_bytes(fs, f"{base}/{key}", content.encode("utf-8"))
+            yield pdf.drop(columns=["content"])
+
+    return texts.mapInPandas(write_part, out_schema)
 
 
 def write_empty_objects(keys: DataFrame, root: str) -> DataFrame:
