@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,14 +45,18 @@ def upsert_into(table: DayPartitionedTable, winners: DataFrame) -> list[str]:
     """Upsert one row per key into ``table``, rewriting only the touched days.
 
     Checks NULL keys before writing and key uniqueness after.  Returns the
-    touched days."""
-    winners = winners.select(*STAGING_COLUMNS)
-    check_keys(winners)
-    days = touched_days(winners)
-    if not days:
-        return days
-    stored = table.read().where(F.col("day").isin(days)).select(*STAGING_COLUMNS)
-    table.overwrite_days(upsert(stored, winners))
+    touched days.  The winners are persisted while the checks, the day list
+    and the range-partitioned write each read them."""
+    winners = winners.select(*STAGING_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        check_keys(winners)
+        days = touched_days(winners)
+        if not days:
+            return days
+        stored = table.read().where(F.col("day").isin(days)).select(*STAGING_COLUMNS)
+        table.overwrite_days(upsert(stored, winners))
+    finally:
+        winners.unpersist()
     dups = table.read().where(F.col("day").isin(days)).groupBy(*KEY).count().where("count > 1")
     if dups.limit(1).count():
         raise RuntimeError("staging holds a repeated (time, city) after the upsert")
