@@ -7,6 +7,7 @@ import importlib
 
 import pytest
 
+from tests.conftest import tables_dir
 from tests.oracle import assert_same
 
 PLAN_MODULES = ("load_log", "staging", "viewer", "landing", "extract", "ingest", "streams")
@@ -31,3 +32,10 @@ def _references():
 @pytest.mark.parametrize("module,job,sql", _references())
 def test_job_matches_sql(spark, sf_dir, module, job, sql):
     assert_same(getattr(module, job)(spark, sf_dir), sql, sf_dir)
+
+
+@pytest.mark.parametrize("module,job,sql", _references())
+def test_job_matches_sql_on_irregular_rows(spark, module, job, sql):
+    """The same check over the small tables holding NULLs, repeated rows and repeated keys."""
+    odd = tables_dir("odd")
+    assert_same(getattr(module, job)(spark, odd), sql, odd)

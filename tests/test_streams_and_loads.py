@@ -126,3 +126,21 @@ def test_response_stream_equals_batch_flatten(spark):
     cols = ["interval_start", "location_id", "city", "line_no", "time", "temperature_2m", "relativehumidity_2m", "weathercode"]
     want = resp.landed_rows(responses).select(*cols)
     assert normalized(rows.rows().select(*cols).collect()) == normalized(want.collect())
+
+
+def test_response_without_status_blocks_the_commit(spark):
+    # Made-up responses: one interval where the newest fetch of one station
+    # has a valid body but no HTTP status (the call never completed).
+    start = dt.datetime(2026, 3, 1, 0, 15)
+    end = dt.datetime(2026, 3, 1, 3, 15)
+    body = json.dumps({"hourly": {"time": ["2026-03-01T00:00"], "temperature_2m": [1.5],
+                                  "relativehumidity_2m": [80], "weathercode": [3]}})
+    rows = [
+        (1, 10, "Alpha", start, end, dt.datetime(2026, 3, 1, 3, 16), 200, body),
+        (2, 20, "Beta", start, end, dt.datetime(2026, 3, 1, 3, 16), 200, body),
+        (3, 20, "Beta", start, end, dt.datetime(2026, 3, 1, 3, 20), None, body),
+    ]
+    schema = ("response_id long, location_id long, city string, interval_start timestamp_ntz, "
+              "interval_end timestamp_ntz, fetched_at timestamp_ntz, http_status int, body string")
+    status = resp.interval_status(spark.createDataFrame(rows, schema)).collect()
+    assert [(r.stations, r.succeeded, r.failed, r.committed) for r in status] == [(2, 1, 1, False)]
