@@ -10,10 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcast.llm.bpe_joining import encode_and_decode
+from revcast.llm.host_reputation import judge_urls
+from revcast.llm.main_text import extract_main_text
 from revcast.llm.mixture_packing import pack_documents
+from revcast.llm.near_duplicates import link_near_duplicates
+from revcast.llm.quality_forest import judge_quality
 from revcast.llm.vocabulary import BYTE_BPE_FILE, vocabulary_path
 from revcast.sources.tables import read_table
 
+#: Sites and languages that are always or never taken.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 1,024 tokens that each hold the corpus's mixture of sources."""
@@ -30,3 +43,24 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
     )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page and its length in code points."""
+    return extract_main_text(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's rule statistics and whether it is kept."""
+    return judge_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, by sets of four-word shingles."""
+    return link_near_duplicates(read_table(spark, tables_dir, "documents"), size=4)
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's url judged by fixed rules, else by its host's labelled pages.  A page of low quality counts against its host."""
+    labels = read_table(spark, tables_dir, "labels").select(F.col("doc_id").alias("page_id"), (1 - F.col("quality")).alias("bad"))
+    return judge_urls(read_table(spark, tables_dir, "pages"), labels, URL_RULES)
