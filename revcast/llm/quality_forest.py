@@ -64,8 +64,9 @@ def statistics(text: str) -> tuple:
     twice = len(lines) - len(set(lines))
     return (
         len(words), chars, symbols, twice, repeated,
-        symbols / chars, count_of(raw, CAPITALS) / chars, raw.count(b"!") / chars, twice / len(lines), repeated / len(words),
-        max(0.0, np.bincount(codes).max() - 5) / len(words),
+        symbols / chars, count_of(raw, CAPITALS) / chars, raw.count(b"!") / chars,
+        # A refrain or a repeated heading is ordinary.
+        max(0, twice - 2) / len(lines), max(0, repeated - 5 * WINDOW) / len(words), max(0, int(np.bincount(codes).max()) - 5) / len(words),
     )
 
 
