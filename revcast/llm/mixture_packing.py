@@ -157,7 +157,7 @@ def pack_documents(documents: DataFrame, vocabulary: str, length: int = 1024, qu
             if rows:
                 yield pd.DataFrame(rows)
 
-    def fill(key, rows: pd.DataFrame) -> pd.DataFrame:
+    def fill(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         """Make one segment's sequences."""
         rows = rows.sort_values(["source", "position"])
         names = rows["source"].unique()

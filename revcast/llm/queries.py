@@ -14,9 +14,13 @@ from revcast.llm.host_reputation import judge_urls
 from revcast.llm.main_text import extract_main_text
 from revcast.llm.mixture_packing import pack_documents
 from revcast.llm.near_duplicates import link_near_duplicates
+from revcast.llm.nearest_vectors import find_nearest
 from revcast.llm.quality_forest import judge_quality
-from revcast.llm.vocabulary import BYTE_BPE_FILE, vocabulary_path
-from revcast.sources.tables import read_table
+from revcast.llm.token_counts import count_tokens, pieces_path
+from revcast.llm.token_files import read_token_files, write_token_files
+from revcast.llm.toxicity import score_toxicity
+from revcast.llm.vocabulary import BYTE_BPE_FILE, WORD_BPE_FILE, vocabulary_path
+from revcast.sources.tables import new_workspace, read_table
 
 #: Sites and languages that are always or never taken.
 URL_RULES = {
@@ -34,6 +38,11 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "source")
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from the labelled ones."""
+    return score_toxicity(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels").select("doc_id", "toxic"))
+
+
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded with the byte-level vocabulary and decoded again."""
     encoded = encode_and_decode(read_table(spark, tables_dir, "documents"), vocabulary_path(BYTE_BPE_FILE))
@@ -45,11 +54,28 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of tokens under a unigram model."""
+    return count_tokens(read_table(spark, tables_dir, "documents"), pieces_path())
+
+
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page and its length in code points."""
     return extract_main_text(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents' token ids written to compressed files and read back."""
+    path = new_workspace(spark, "token-files")
+    write_token_files(read_table(spark, tables_dir, "documents"), vocabulary_path(WORD_BPE_FILE), path)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    return find_nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's rule statistics and whether it is kept."""
     return judge_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
