@@ -138,29 +138,29 @@ class IsolationForest:
         return 2 ** (-total / len(self.path) / max(1.0, float(expected_path(self.sample))))
 
 
-def rejection_score(histogram: list[tuple[int, int, int]], clean_loss: float) -> float:
-    """The lowest score that rejects at most ``clean_loss`` of the good rows and
-    more bad than good ones; (bin, good, bad) has the labelled rows' counts."""
+def rejection_score(histogram: list[tuple[int, int, int]], caution: float) -> float:
+    """From which score on to reject: where the share of bad rows caught, less
+    ``caution`` times the share of good rows lost, is highest.  (bin, good, bad)
+    has the labelled rows' counts."""
     good, bad = sum(r[1] for r in histogram), sum(r[2] for r in histogram)
-    found, lost, caught = 2.0, 0, 0
+    found, best, lost, caught = 2.0, 0.0, 0, 0
     for at, g, b in sorted(histogram, reverse=True):
         lost, caught = lost + g, caught + b
-        if lost > clean_loss * good:
-            break
-        if bad and caught / bad > lost / max(1, good):
-            found = at / BINS
+        gain = caught / max(1, bad) - caution * lost / max(1, good)
+        if gain > best:
+            found, best = at / BINS, gain
     return found
 
 
 def judge_quality(
-    documents: DataFrame, labels: DataFrame, trees: int = 100, sample: int = 256, clean_loss: float = 0.002, min_words: int = 20, repeat_percent: int = 30
+    documents: DataFrame, labels: DataFrame, trees: int = 100, sample: int = 256, caution: float = 20.0, min_words: int = 20, repeat_percent: int = 30
 ) -> DataFrame:
     """Judge every document by fixed rules and an isolation forest.
 
     ``labels``: doc_id and quality (1 good, 0 bad).  Each tree is grown from
     ``sample`` rows, which is how the forest works; statistics, scores and the
-    threshold cover all rows.  ``clean_loss``: share of good labelled rows that
-    the forest may reject.
+    threshold cover all rows.  ``caution``: how much worse it is to lose
+    a share of the good documents than to keep as large a share of the bad ones.
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed, unusual (the forest's score) and kept, one row for each input
@@ -190,5 +190,5 @@ def judge_quality(
         .groupBy(F.floor(F.col("unusual") * BINS).alias("bin"))
         .agg(F.sum("label").alias("good"), F.sum(1 - F.col("label")).alias("bad"))
     )
-    threshold = rejection_score([tuple(r) for r in histogram.collect()], clean_loss)
-    return scored.select("doc_id", *COUNTS, "base_failed", "unusual", (~F.col("base_failed") & (F.col("unusual") < threshold)).alias("kept"))
+    threshold = rejection_score([tuple(r) for r in histogram.collect()], caution)
+    return scored.select("doc_id", *COUNTS, "base_failed", "unusual", (~F.col("base_failed") & (F.floor(F.col("unusual") * BINS) < round(threshold * BINS))).alias("kept"))

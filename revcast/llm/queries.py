@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcast.llm.bpe_joining import encode_and_decode
-from revcast.llm.host_reputation import judge_urls
+from revcast.llm.host_reputation import host_and_path, judge_urls
 from revcast.llm.main_text import extract_main_text
 from revcast.llm.mixture_packing import pack_documents
 from revcast.llm.near_duplicates import link_near_duplicates
@@ -87,6 +87,12 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every page's url judged by fixed rules, else by its host's labelled pages.  A page of low quality counts against its host."""
-    labels = read_table(spark, tables_dir, "labels").select(F.col("doc_id").alias("page_id"), (1 - F.col("quality")).alias("bad"))
-    return judge_urls(read_table(spark, tables_dir, "pages"), labels, URL_RULES)
+    """Every page's url judged by fixed rules, else by its host's labelled pages.
+
+    The first number in a page's path is the id of the document made from it.  A
+    document of low quality or a toxic one counts against its host."""
+    pages = read_table(spark, tables_dir, "pages")
+    document = F.regexp_extract(host_and_path(F.col("url"))[1], r"/(\d{1,18})(?!\d)", 1).try_cast("long")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.expr("int(quality = 0 or toxic = 1)").alias("bad"))
+    outcomes = pages.select("page_id", document.alias("doc_id")).join(labels, "doc_id").select("page_id", "bad")
+    return judge_urls(pages, outcomes, URL_RULES)
