@@ -41,6 +41,21 @@ def with_null_ids(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     return rows.withColumn(key, F.when(F.col(key) != NO_ID, F.col(key)))
 
 
+def in_chunks(batches, longest: int = 1 << 21):
+    """(ids, texts) of about ``longest`` characters, from batches of doc_id and text."""
+    for batch in batches:
+        ids, texts, size = [], [], 0
+        for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"].tolist(), strict=True):
+            ids.append(doc_id)
+            texts.append(text)
+            size += len(text)
+            if size >= longest:
+                yield ids, texts
+                ids, texts, size = [], [], 0
+        if ids:
+            yield ids, texts
+
+
 class Memo(dict):
     """Remembers ``compute(key)`` for the first ``limit`` short keys; others are
     computed each time.  Frequent words come early, so most lookups hit, and a

@@ -17,7 +17,7 @@ import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from revcast.llm.support import with_null_ids, with_plain_ids
+from revcast.llm.support import in_chunks, with_null_ids, with_plain_ids
 
 PIECES_FILE = "piece_bpe_32k.model"
 #: Marks a word's start in the vocabulary.
@@ -25,7 +25,6 @@ WORD_START = "▁"
 #: A letter outside the vocabulary scores this much below the rarest piece.
 UNKNOWN = 10.0
 MEMO = 400_000
-CHUNK = 1 << 21
 
 
 def pieces_path(folder: str | None = None) -> str:
@@ -96,11 +95,7 @@ def count_tokens(documents: DataFrame, pieces: str) -> DataFrame:
 
     def count(batches):
         counter = piece_counter(pieces)
-        for batch in batches:
-            texts = batch["text"].tolist()
-            ends = np.cumsum([len(text) for text in texts]) // CHUNK
-            cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
-            counts = [n for a, b in zip(cuts, cuts[1:], strict=False) for n in counter.count(texts[a:b])]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": counts})
+        for ids, texts in in_chunks(batches):
+            yield pd.DataFrame({"doc_id": ids, "n_tokens": counter.count(texts)})
 
     return with_null_ids(with_plain_ids(documents).mapInPandas(count, "doc_id long, n_tokens long"))

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revcast.llm.support import stored, with_null_ids, with_plain_ids
+from revcast.llm.support import NO_ID, in_chunks, stored, with_null_ids, with_plain_ids
 from revcast.llm.vocabulary import PACKED, pack, word_bpe
 
 #: Bits of the longest code; enough for 262,144 ids.
@@ -100,15 +100,19 @@ class Huffman:
 
 
 def encode_words(documents: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
-    """doc_id and packed ids, ``end_id`` last."""
+    """doc_id and packed ids, ``end_id`` last.  A last row from each task has the
+    ``counts`` of all its ids instead."""
     end = pack([end_id])
 
     def encode(batches):
-        bpe = word_bpe(vocabulary)
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [bpe.encode(text) + end for text in batch["text"]]})
+        bpe, counts = word_bpe(vocabulary), np.zeros(1 << 16, np.int64)
+        for doc_ids, texts in in_chunks(batches):
+            ids = [bpe.encode(text) + end for text in texts]
+            counts += np.bincount(np.frombuffer(b"".join(ids), PACKED), minlength=len(counts))
+            yield pd.DataFrame({"doc_id": doc_ids, "ids": ids, "counts": None})
+        yield pd.DataFrame({"doc_id": [NO_ID], "ids": [b""], "counts": [counts.tobytes()]})
 
-    return with_plain_ids(documents).mapInPandas(encode, "doc_id long, ids binary")
+    return with_plain_ids(documents).mapInPandas(encode, "doc_id long, ids binary, counts binary")
 
 
 def write_token_files(documents: DataFrame, vocabulary: str, path: str, end_id: int = 2) -> None:
@@ -121,17 +125,16 @@ def write_token_files(documents: DataFrame, vocabulary: str, path: str, end_id:
     """
     encoded = stored(encode_words(documents, vocabulary, end_id), "encoded-documents")
 
-    def count(batches):
+    def add_up(batches):
         total = np.zeros(1 << 16, np.int64)
         for batch in batches:
-            for ids in batch["ids"]:
-                own = np.bincount(np.frombuffer(ids, PACKED))
-                total[: len(own)] += own
+            for counts in batch["counts"]:
+                total += np.frombuffer(counts, np.int64)
         used = np.flatnonzero(total)
         yield pd.DataFrame({"id": used, "n": total[used]})
 
     # One row for each entry of the vocabulary at most.
-    counts = encoded.select("ids").mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    counts = encoded.where("counts is not null").select("counts").mapInPandas(add_up, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     totals = np.zeros(1 << 16, np.int64)
     totals[counts["id"].to_numpy(np.int64)] = counts["n"].to_numpy(np.int64)
     lengths = code_lengths(totals)
@@ -159,7 +162,7 @@ def write_token_files(documents: DataFrame, vocabulary: str, path: str, end_id:
         if held:
             yield finished()
 
-    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.crc32("ids"))
+    ordered = encoded.where("counts is null").select("doc_id", "ids").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.crc32("ids"))
     schema = "part int, block long, n_ids long, doc_ids array<long>, n_tokens array<long>, bits binary, offsets binary, crc long"
     ordered.mapInPandas(write, schema).write.option("compression", "uncompressed").parquet(path + "/blocks")
     symbols = np.flatnonzero(lengths)

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revcast.llm.support import NO_ID, join_small, stored, with_null_ids, with_plain_ids
+from revcast.llm.support import NO_ID, in_chunks, join_small, stored, with_null_ids, with_plain_ids
 
 #: Subsequences: number of letters, and how many places they may span.
 SHAPES = ((3, 5), (4, 6), (5, 7))
@@ -33,7 +33,6 @@ LONGEST = 40
 WORST = 3
 SPACED = re.compile(r"(?<!\S)\w(?:[ .*_-]\w){2,}(?!\w)")
 SENTENCE_END = re.compile(r"[.!?\n]+(?:\s+|$)")
-CHUNK = 1 << 21
 MEMO = 300_000
 
 
@@ -189,21 +188,6 @@ def logistic(rows: np.ndarray, toxic: np.ndarray, penalty: float = 0.05) -> np.n
     return at
 
 
-def in_chunks(batches):
-    """(ids, texts) of about CHUNK characters."""
-    for batch in batches:
-        ids, texts, size = [], [], 0
-        for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"].tolist(), strict=True):
-            ids.append(doc_id)
-            texts.append(text)
-            size += len(text)
-            if size >= CHUNK:
-                yield ids, texts
-                ids, texts, size = [], [], 0
-        if ids:
-            yield ids, texts
-
-
 def is_held_out(doc_id: Column) -> Column:
     """One document in five, for measuring: no model learns from its label."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))

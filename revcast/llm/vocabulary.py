@@ -10,7 +10,9 @@ import functools
 import json
 import os
 import re
+import sys
 import unicodedata
+from array import array
 
 import numpy as np
 import regex
@@ -51,7 +53,10 @@ def _vocabulary(path: str) -> tuple[dict[str, int], dict[str, int]]:
 
 
 def pack(ids: list[int]) -> bytes:
-    return np.array(ids, PACKED).tobytes()
+    packed = array("H", ids)
+    if sys.byteorder == "big":
+        packed.byteswap()
+    return packed.tobytes()
 
 
 def widen(packed: bytes) -> bytes:
@@ -119,8 +124,12 @@ class WordBpe:
             if max(chunk) >= "\u0370":  # beyond Latin, letters may differ between versions of Unicode
                 return self._by_library(chunk)
             chunk = unicodedata.normalize("NFC", chunk)
-        words = self.words
-        return b"".join([words[word] for word in self.splitter.findall(chunk.lower())])
+        words, chunk = self.words, chunk.lower()
+        if chunk.isalpha():  # most chunks are a word, or a word and a mark: no need to search them
+            return words[chunk]
+        if chunk[-1] in ".,;:!?" and chunk[:-1].isalpha():
+            return words[chunk[:-1]] + words[chunk[-1]]
+        return b"".join([words[word] for word in self.splitter.findall(chunk)])
 
     def encode(self, text: str) -> bytes:
         """Packed ids of a whole text."""
