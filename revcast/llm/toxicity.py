@@ -82,8 +82,8 @@ def kernel_with(landmarks: list[str]):
 
     def values(words: list[str]) -> np.ndarray:
         out = np.zeros((len(words), len(landmarks)), np.float32)
-        for start in range(0, len(words), 1000):
-            word, slots, weights = subsequences(words[start : start + 1000])
+        for start in range(0, len(words), 200):
+            word, slots, weights = subsequences(words[start : start + 200])
             shared = np.flatnonzero(row_of[slots] >= 0)
             shared = shared[np.argsort(word[shared], kind="stable")]
             if len(shared):
@@ -94,19 +94,25 @@ def kernel_with(landmarks: list[str]):
     return values, used, table
 
 
-def squared_hinge(rows: np.ndarray, sides: np.ndarray, weights: np.ndarray, penalty: float) -> np.ndarray:
+def squared_hinge(rows: np.ndarray, toxic: np.ndarray, clean: np.ndarray, penalty: float) -> np.ndarray:
     """Weights of a linear support vector machine (last column of ``rows``: 1), by
-    Newton steps over the rows inside the margin."""
+    Newton steps.  Each row stands on both sides, with the weights ``toxic`` and ``clean``."""
     at, ridge = np.zeros(rows.shape[1]), penalty * np.eye(rows.shape[1])
     ridge[-1, -1] = 1e-6
-    inside = np.ones(len(rows), bool)
+    short = toxic, clean  # weights of what lies inside the margin
     for _ in range(20):
-        active = rows[inside] * weights[inside, None]
-        at = np.linalg.solve(active.T @ rows[inside] + ridge, active.T @ sides[inside])
-        now = sides * (rows @ at) < 1
-        if (now == inside).all():
+        curve, pull = ridge.copy(), np.zeros(len(at))
+        for start in range(0, len(rows), 4096):
+            part = slice(start, start + 4096)
+            block = rows[part].astype(float)
+            curve += (block * (short[0] + short[1])[part, None]).T @ block
+            pull += block.T @ (short[0] - short[1])[part]
+        at = np.linalg.solve(curve, pull)
+        values = rows @ at.astype(np.float32)
+        now = toxic * (values < 1), clean * (values > -1)
+        if all(np.array_equal(a, b) for a, b in zip(now, short, strict=True)):
             break
-        inside = now
+        short = now
     return at
 
 
@@ -164,11 +170,10 @@ def train_words(counts: pd.DataFrame, landmarks: int, penalty: float = 0.02, cau
     size, axes = np.linalg.eigh((own + own.T) / 2)
     strong = size > 1e-4 * size[-1]
     root = axes[:, strong] / np.sqrt(size[strong])
-    rows = np.hstack([values(words) @ root, np.ones((len(words), 1))])
-    both = np.vstack([rows[toxic > 0], rows[clean > 0]])
-    sides = np.repeat([1.0, -1.0], [np.count_nonzero(toxic), np.count_nonzero(clean)])
-    weights = np.concatenate([toxic_share[toxic > 0], caution * clean_share[clean > 0]]) * 100
-    machine = squared_hinge(both, sides, weights, penalty)
+    rows = np.ones((len(words), root.shape[1] + 1), np.float32)
+    for start in range(0, len(words), 2000):
+        rows[start : start + 2000, :-1] = values(words[start : start + 2000]) @ root
+    machine = squared_hinge(rows, 100 * toxic_share, 100 * caution * clean_share, penalty)
     full = np.zeros(1 << TABLE_BITS, np.float32)
     full[used] = table @ (root @ machine[:-1])
     return WordScorer(full, float(machine[-1]))
@@ -193,7 +198,7 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
-def score_toxicity(documents: DataFrame, labels: DataFrame, sample: int = 24_000, landmarks: int = 300, words: int = 30_000) -> DataFrame:
+def score_toxicity(documents: DataFrame, labels: DataFrame, sample: int = 24_000, landmarks: int = 300, words: int = 20_000) -> DataFrame:
     """Score every whole text from 0 (clean) to 1 (toxic).
 
     ``labels``: doc_id and toxic (1 or 0).  The model is trained on at most
