@@ -4,7 +4,8 @@ Each permutation of the shingles gives two signature values, the smallest and
 the largest hash, so half the hashing gives a signature of full length.  Texts
 that agree on a band of values meet in a bucket.  In each bucket the most central
 text is compared with all others, so copies of one text take one comparison each,
-not one for each pair.  Every link is confirmed on the full shingle sets.
+not one for each pair.  Only where this leaves a bucket in several groups do more
+texts follow.  Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -122,10 +123,10 @@ def with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return found.withColumn("root", F.coalesce("root", "id"))
 
 
-def link_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, bands: int = 20, rows: int = 4) -> DataFrame:
+def link_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, bands: int = 36, rows: int = 6) -> DataFrame:
     """Group documents whose sets of ``size``-word shingles have a Jaccard similarity of ``percent`` or more.
 
-    A pair right at 80 % is missed with a chance of 3 in 100,000.  Returns doc_id, n_shingles,
+    A pair right at 80 % is missed with a chance of 2 in 100,000.  Returns doc_id, n_shingles,
     component_id (the smallest doc_id reachable over links, itself included) and
     kept (doc_id = component_id), one row for each input row.  Null and blank texts
     have no shingles and are linked with nothing.  Ids are taken to be unique.  A row
@@ -141,25 +142,31 @@ def link_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80,
     # The text that shares most buckets with most others is the likeliest original of its copies.
     central = members.groupBy("id").agg(F.sum("size").alias("central"))
     members = stored(members.drop("size").join(central, "id").withColumn("root", F.col("id")), "bucket-members")
-    links, compared = None, None
+    links, compared, hubs_each = None, None, 1
     while True:
         state = members.groupBy("bucket").agg(
             F.count("*").alias("n"), F.min("root").alias("first"), F.max("root").alias("last"), F.max_by("id", F.struct("central", "id")).alias("hub")
         )
         state = stored(state.where("first != last").select("bucket", "n", "hub"), "open-buckets")
-        left = state.agg(F.sum(F.expr("n * (n - 1) / 2")), F.sum("n")).first()
-        if not left[1]:
+        if state.isEmpty():
             break
-        members = members.join(state, "bucket")
-        pairs = members.where("id != hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+        # More hubs each time: a bucket of texts that differ is done after a few turns, however large it is.
+        one_in = F.greatest(F.lit(1), F.floor(F.col("n") / hubs_each))
+        drawn = F.lit(hubs_each > 1) & (F.pmod(F.xxhash64("id", F.lit(hubs_each)), one_in) == 0)
+        members = stored(members.join(state, "bucket").withColumn("is_hub", (F.col("id") == F.col("hub")) | drawn).drop("n", "hub"), "bucket-members")
+        hubs = members.where("is_hub").select("bucket", F.col("id").alias("hub"), F.col("root").alias("hub_root"))
+        # Texts that are known to hang together needn't be compared.
+        met = members.join(hubs, "bucket").where("root != hub_root")
+        pairs = met.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = stored(pairs, "candidate-pairs")
         compared = pairs if compared is None else compared.union(pairs)
         found = stored(similar(pairs, documents, size, percent), "links")
         links = found if links is None else links.union(found)
-        # A hub has met everyone in its bucket; buckets that are one component by now are done.
-        members = stored(with_roots(members.where("id != hub").drop("n", "hub"), components(links)), "bucket-members")
+        # Hubs have met everyone in their buckets; buckets that are one component by now are done.
+        members = stored(with_roots(members.where("not is_hub").drop("is_hub"), components(links)), "bucket-members")
+        hubs_each *= 4
     roots = exact.select("set_key", "id") if links is None else with_roots(exact.select("set_key", "id"), components(links))
     grouped = signed.join(roots.withColumnRenamed("id", "exact"), "set_key", "left")
     component = F.coalesce("exact" if links is None else "root", "doc_id")

@@ -137,7 +137,7 @@ class WordScorer:
     def worst(self, texts: list[str]) -> np.ndarray:
         """For each text, its WORST highest word scores and the logarithm of its
         number of words; missing words count as harmless."""
-        found = np.full((len(texts), WORST + 1), -2.0)
+        found = np.full((len(texts), WORST + 1), -1.0)
         split = [words_of(text) for text in texts]
         new = list(set().union(*split) - self.known.keys())
         if len(self.known) + len(new) > MEMO:
@@ -147,7 +147,7 @@ class WordScorer:
         for row, words in zip(found, split, strict=True):
             scores = np.fromiter(map(self.known.__getitem__, words), float, len(words))
             top = np.sort(np.partition(scores, -WORST)[-WORST:] if len(scores) > WORST else scores)[::-1]
-            row[: len(top)] = np.clip(top, -2, 2)
+            row[: len(top)] = np.clip(top, -1, 1)  # the margin: beyond it, a word is no worse
             row[-1] = np.log1p(len(words))
         return found
 
@@ -170,6 +170,11 @@ def train_words(counts: pd.DataFrame, landmarks: int, penalty: float = 0.02, cau
     size, axes = np.linalg.eigh((own + own.T) / 2)
     strong = size > 1e-4 * size[-1]
     root = axes[:, strong] / np.sqrt(size[strong])
+    # Disguised forms of the worst words, with a letter put in, are rare in the sample: the machine sees some of each.
+    hidden = [(i, words[i][:at] + extra + words[i][at:]) for i in suspects if not clean[i] for at, extra in ((len(words[i]) // 2, "x"), (len(words[i]) // 3, "e"))]
+    words += [word for _, word in hidden]
+    toxic_share = np.append(toxic_share, toxic_share[[i for i, _ in hidden]] if hidden else [])
+    clean_share = np.append(clean_share, np.zeros(len(hidden)))
     rows = np.ones((len(words), root.shape[1] + 1), np.float32)
     for start in range(0, len(words), 2000):
         rows[start : start + 2000, :-1] = values(words[start : start + 2000]) @ root
