@@ -17,9 +17,6 @@ from revcast.functions.batch_keys import batch_prefix, data_key, marker_key
 from revcast.functions.timetext import iso_date
 from revcast.schemas import HOURLY_VARIABLES
 
-# Broadcast the interval list when it has at most this many rows (a year of
-# 3-hour intervals is 2,920 rows of two timestamps).
-MAX_BROADCAST_INTERVALS = 200_000
 INTERVAL_SHARDS = 64
 
 STATION_COLUMNS = ("location_id", "city", "latitude", "longitude")
@@ -33,9 +30,6 @@ def intervals(responses: DataFrame) -> DataFrame:
 def fanout(stations: DataFrame, interval_rows: DataFrame, shards: int = INTERVAL_SHARDS) -> DataFrame:
     """Every station with every interval."""
     stations = stations.select(*STATION_COLUMNS)
-    n = interval_rows.count()
-    if n <= MAX_BROADCAST_INTERVALS:
-        return stations.crossJoin(F.broadcast(interval_rows))
     dealt = interval_rows.withColumn("_shard", F.pmod(F.xxhash64("interval_start"), F.lit(shards)))
     copies = stations.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<bigint>")))
     return copies.join(dealt, "_shard").drop("_shard")

@@ -14,11 +14,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revcast.sources.tables import cut_lineage
+
 _LOW_BITS = 33
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "row_no") -> DataFrame:
-    ids = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+    # Sorting again may draw the ranges' limits elsewhere, so both uses below read one stored result.
+    ids = cut_lineage(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
     ids = ids.withColumn("_part", F.shiftright("_id", _LOW_BITS)).withColumn(
         "_local", F.col("_id") - F.shiftleft(F.col("_part"), _LOW_BITS)
     )

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from revcast.functions.timetext import canonical_hour_text, epoch_seconds, from_epoch_seconds, hour_of
 from revcast.operators.revisions import same_values
 
 
+@F.pandas_udf(StringType())
+def case_folded(names: pd.Series) -> pd.Series:
+    """Full Unicode case folding, which Spark's functions lack: ``ẞ`` equals ``ss``, but ``ı`` isn't ``i``."""
+    return names.str.casefold()
+
+
 def folded_name(city) -> F.Column:
-    """Name trimmed of white space and case-folded (upper then lower, which
-    applies the full mappings such as the German sharp s)."""
-    trimmed = F.regexp_replace(city, r"^\s+|\s+$", "")
-    return F.lower(F.upper(trimmed))
+    """Name trimmed of white space and case-folded."""
+    return case_folded(F.regexp_replace(city, r"^\s+|\s+$", ""))
 
 
 def location_flags(locations: DataFrame) -> DataFrame:

@@ -290,7 +290,7 @@ def extract(spark: SparkSession, responses: DataFrame, root: str, bucket: str =
     markers = committed.select(marker_key(F.col("prefix")).alias("key"))
     write_empty_objects(markers, run.bucket_root).write.format("noop").mode("overwrite").save()
     committed.select(
-        F.lit(bucket).alias("bucket"), "prefix", "interval_start", F.localtimestamp().alias("committed_at")
+        F.lit(bucket).alias("bucket"), "prefix", "interval_start", F.expr("convert_timezone(current_timezone(), 'UTC', localtimestamp())").alias("committed_at")
     ).write.mode("append").json(run.manifest)
     return run
 

@@ -6,7 +6,7 @@ back.  Only the days that receive rows are rewritten."""
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +22,8 @@ from revcast.sources.tables import new_workspace, read_table
 def load_chosen_batches(spark: SparkSession, root: str, objects: DataFrame, chosen: DataFrame, stored: DataFrame,
                         order: tuple[str, ...]) -> DataFrame:
     """Create staging under ``root`` if absent (seeded with ``stored``), load
-    the CSV rows of the ``chosen`` batches in ``order``, write the load
-    report and rebuild both models.  Returns staging read back."""
+    the CSV rows of the ``chosen`` batches in ``order``, append to the load
+    report and rebuild both models, whose names stay the same for one ``root``.  Returns staging read back."""
     table = staging_table(spark, f"{root}/staging")
     if table.create_if_absent():
         table.replace_all(stored)
@@ -32,9 +32,9 @@ def load_chosen_batches(spark: SparkSession, root: str, objects: DataFrame, chos
     if extra:
         rows = rows.join(chosen.select("bucket", "prefix", *extra), ["bucket", "prefix"])
     winners, _ = prepared_load(rows, order)
-    load_audit_of(objects, chosen).write.mode("errorifexists").parquet(f"{root}/load_report")
+    load_audit_of(objects, chosen).write.mode("append").parquet(f"{root}/load_report")
     upsert_into(table, winners)
-    rebuild_models_from(spark, table.rows(), f"{root}/models", prefix=f"load_{uuid.uuid4().hex[:12]}_")
+    rebuild_models_from(spark, table.rows(), f"{root}/models", prefix=f"store_{hashlib.sha256(root.encode()).hexdigest()[:12]}_")
     return table.rows()
 
 

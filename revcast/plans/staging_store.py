@@ -12,9 +12,6 @@ from revcast.operators.upsert import STAGING_COLUMNS, key_violations, upsert
 from revcast.schemas import KEY, STAGING
 from revcast.sources.tables import DayPartitionedTable, new_workspace
 
-# A load touches the days of its hours; more than this many distinct days in
-# one load means the input is not an hourly batch.
-MAX_TOUCHED_DAYS = 100_000
 
 
 def staging_table(spark: SparkSession, path: str) -> DayPartitionedTable:
@@ -30,10 +27,7 @@ def seeded_staging(spark: SparkSession, job: str, stored: DataFrame) -> DayParti
 
 
 def touched_days(rows: DataFrame) -> list[str]:
-    days = rows.select(day_text(F.col("time")).alias("day")).distinct().limit(MAX_TOUCHED_DAYS + 1).collect()
-    if len(days) > MAX_TOUCHED_DAYS:
-        raise LoadRejected(f"a load may touch at most {MAX_TOUCHED_DAYS} days")
-    return [r.day for r in days]
+    return [r.day for r in rows.select(day_text(F.col("time")).alias("day")).distinct().collect()]
 
 
 def check_keys(rows: DataFrame) -> None:

@@ -55,7 +55,7 @@ PAYLOAD = T.StructType(
                     T.StructField("time", T.ArrayType(T.StringType()), True),
                     T.StructField("temperature_2m", T.ArrayType(T.DoubleType()), True),
                     T.StructField("relativehumidity_2m", T.ArrayType(T.DoubleType()), True),
-                    T.StructField("weathercode", T.ArrayType(T.IntegerType()), True),
+                    T.StructField("weathercode", T.ArrayType(T.StringType()), True),
                 ]
             ),
             True,

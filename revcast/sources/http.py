@@ -39,7 +39,7 @@ def urllib_transport(url: str, params: dict, timeout: float) -> tuple[int | None
             return resp.status, resp.read().decode("utf-8")
     except urllib.error.HTTPError as err:
         return err.code, err.read().decode("utf-8", "replace")
-    except TimeoutError:
+    except (TimeoutError, urllib.error.URLError):  # too slow, refused or unreachable
         return None, None
 
 
@@ -77,8 +77,3 @@ def fetch_forecasts(requests: DataFrame, url: str, transport: Transport | None =
 
     cols = ["location_id", "city", "interval_start", "interval_end", *param_cols]
     return requests.select(*cols).repartition(concurrency).mapInPandas(fetch, RESPONSE_SCHEMA)
-
-
-def with_response_ids(responses: DataFrame) -> DataFrame:
-    """A unique ``response_id`` per fetched response."""
-    return responses.withColumn("response_id", F.monotonically_increasing_id())

@@ -121,9 +121,6 @@ class DayPartitionedTable:
     def replace_all(self, df: DataFrame) -> None:
         _ranged(self.with_day(df), "day", KEY).write.mode("overwrite").partitionBy("day").parquet(self.path)
 
-    def duplicate_keys(self, keys=KEY) -> DataFrame:
-        return self.read().groupBy(*keys).count().where("count > 1")
-
 
 def replace_table(spark: SparkSession, df: DataFrame, name: str, root: str) -> DataFrame:
     """Rebuild a table in full.
@@ -185,12 +182,9 @@ class PartitionedTable:
         df = df.select(*[f.name for f in self.schema.fields])
         return df.withColumn(self.part_name, self.part_of(df))
 
-    def parts_in(self, df: DataFrame, limit: int) -> list[str]:
-        """Distinct partition values of ``df``; more than ``limit`` is an error."""
-        parts = self.with_part(df).select(self.part_name).distinct().limit(limit + 1).collect()
-        if len(parts) > limit:
-            raise ValueError(f"more than {limit} partitions touched at once")
-        return [r[0] for r in parts]
+    def parts_in(self, df: DataFrame) -> list[str]:
+        """Distinct partition values of ``df``."""
+        return [r[0] for r in self.with_part(df).select(self.part_name).distinct().collect()]
 
     def overwrite_parts(self, df: DataFrame) -> None:
         """Replace exactly the partitions present in ``df``."""

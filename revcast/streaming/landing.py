@@ -25,7 +25,6 @@ from revcast.sources.tables import PartitionedTable
 from revcast.streaming.runner import run_available
 
 COMMIT_ORDER = ("committed_at", "bucket", "prefix")
-MAX_BATCHES_PER_TRIGGER = 1_000_000
 
 
 def batch_part(bucket, prefix):
@@ -50,7 +49,7 @@ def summary_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 def merge_objects(table: PartitionedTable, batch: DataFrame) -> None:
-    parts = table.parts_in(batch, MAX_BATCHES_PER_TRIGGER)
+    parts = table.parts_in(batch)
     if parts:
         merged = table.read_parts(parts).unionByName(batch.select(*OBJECTS.fieldNames())).dropDuplicates(["bucket", "key"])
         table.overwrite_parts(merged)
@@ -62,7 +61,7 @@ def new_commits(batch: DataFrame, loaded_log: str, spark: SparkSession) -> list:
     commits = commits.where(F.col("batch_start").isNotNull()).dropDuplicates(["bucket", "prefix"])
     if _exists(spark, loaded_log):
         commits = commits.join(spark.read.parquet(loaded_log).select("bucket", "prefix"), ["bucket", "prefix"], "left_anti")
-    return commits.orderBy(*COMMIT_ORDER).limit(MAX_BATCHES_PER_TRIGGER).collect()
+    return commits.orderBy(*COMMIT_ORDER).collect()
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

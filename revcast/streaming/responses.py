@@ -19,7 +19,6 @@ from revcast.operators import responses as resp
 from revcast.sources.tables import PartitionedTable
 from revcast.streaming.runner import run_available
 
-MAX_DAYS_PER_BATCH = 100_000
 ITEM = ("interval_start", "location_id")
 
 CURRENT = T.StructType(
@@ -61,7 +60,7 @@ def rows_table(spark: SparkSession, path: str) -> PartitionedTable:
 def merge_responses(current: PartitionedTable, rows: PartitionedTable, batch: DataFrame) -> None:
     ok = batch.where(resp.succeeded())
     candidates = resp.current_response(ok, ("fetched_at", "response_id"), keys=ITEM)
-    days = current.parts_in(candidates, MAX_DAYS_PER_BATCH)
+    days = current.parts_in(candidates)
     if not days:
         return
     winners = resp.current_response(current.read_parts(days).unionByName(candidates), ("fetched_at", "response_id"), keys=ITEM)

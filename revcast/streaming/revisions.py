@@ -22,8 +22,6 @@ from revcast.schemas import DAILY_SUMMARY, KEY
 from revcast.sources.tables import PartitionedTable
 from revcast.streaming.runner import run_available
 
-# A micro-batch of the load log touches the days of the batches it holds.
-MAX_DAYS_PER_BATCH = 100_000
 
 WINNER_VALUES = ("temperature_2m", "relativehumidity_2m", "weathercode", *APPLY_ORDER)
 
@@ -52,7 +50,7 @@ def daily_table(spark: SparkSession, path: str) -> PartitionedTable:
 def merge_winners(table: PartitionedTable, batch: DataFrame) -> list[str]:
     """Merge a micro-batch of readings into the winners table; return the days touched."""
     incoming = last_writes(batch, values=WINNER_VALUES)
-    days = table.parts_in(incoming, MAX_DAYS_PER_BATCH)
+    days = table.parts_in(incoming)
     if days:
         merged = last_writes(table.read_parts(days).unionByName(incoming), values=WINNER_VALUES)
         table.overwrite_parts(merged)
