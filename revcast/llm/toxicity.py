@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import itertools
 import re
+import unicodedata
 from collections import Counter
 from dataclasses import dataclass
 
@@ -29,6 +30,7 @@ from revcast.llm.support import NO_ID, in_chunks, join_small, stored, with_null_
 SHAPES = ((3, 5), (4, 6), (5, 7))
 DISCOUNT = 0.6
 TABLE_BITS = 20
+#: Strings with more letters and digits are scored in windows of so many, which overlap by half.
 LONGEST = 40
 WORST = 3
 SPACED = re.compile(r"(?<!\S)\w(?:[ .*_-]\w){2,}(?!\w)")
@@ -39,14 +41,27 @@ MEMO = 300_000
 def words_of(text: str) -> list[str]:
     """Lower-case words.  Letters spaced out one by one make one word."""
     text = text.lower()
-    return SPACED.sub(lambda found: re.sub(r"[\W_]", "", found[0]), text).split()
+    found = SPACED.sub(lambda found: re.sub(r"[\W_]", "", found[0]), text).split()
+    if max(map(len, found), default=0) <= LONGEST:
+        return found
+    return [part for word in found for part in ([word] if len(word) <= LONGEST else parts_of(word))]
+
+
+def parts_of(word: str) -> list[str]:
+    """A string with over LONGEST letters and digits, as in text written without
+    spaces, as words: what stands between other characters, and overlapping
+    windows over all its letters, which also see a word with a hyphen put in."""
+    plain = letters(word)[1:]
+    if len(plain) <= LONGEST:
+        return [word]
+    joined = "".join(c for c in word if unicodedata.category(c) not in ("Mn", "Mc", "Me", "Cf"))  # accents and vowel signs part no words
+    between = [part for part in re.split(r"[\W_]+", joined) if 0 < len(part) <= LONGEST]
+    return between + [plain[at : at + LONGEST] for at in range(0, len(plain) - LONGEST // 2, LONGEST // 2)]
 
 
 def letters(word: str) -> str:
-    """What the kernel sees of a word: a mark for its start, then letters and
-    digits.  Of a very long string, its head and tail."""
-    plain = word if word.isalnum() else "".join(filter(str.isalnum, word))
-    return "^" + (plain if len(plain) <= LONGEST else plain[: LONGEST // 2] + plain[-LONGEST // 2 :])
+    """What the kernel sees of a word: a mark for its start, then letters and digits."""
+    return "^" + (word if word.isalnum() else "".join(filter(str.isalnum, word)))
 
 
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -222,14 +237,20 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, sample: int = 24_000
     plain = with_plain_ids(documents)
     labelled = stored(join_small(plain.where(F.col("doc_id") != NO_ID), chosen, ["doc_id"]), "labelled-texts")
 
+    def table_of(seen):
+        both = list(seen[0].keys() | seen[1].keys())
+        return pd.DataFrame({"word": both, "toxic": [seen[1][w] for w in both], "clean": [seen[0][w] for w in both]})
+
     def count(batches):
         for batch in batches:
             seen = {0: Counter(), 1: Counter()}
             for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
                 for sentence in SENTENCE_END.split(text):
                     seen[toxic].update(set(words_of(sentence)))
-            both = list(seen[0].keys() | seen[1].keys())
-            yield pd.DataFrame({"word": both, "toxic": [seen[1][w] for w in both], "clean": [seen[0][w] for w in both]})
+                if len(seen[0]) + len(seen[1]) > MEMO:
+                    yield table_of(seen)
+                    seen = {0: Counter(), 1: Counter()}
+            yield table_of(seen)
 
     counted = stored(
         labelled.where("trains").mapInPandas(count, "word string, toxic long, clean long").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")),

@@ -161,6 +161,8 @@ def test_toxicity_finds_hidden_insults_and_spares_clean_texts(spark, documents,
             text[i % 40] = INSULTS[i // 3 % 3]
         rows.append((i, " ".join(text), int(i % 3 == 0)))
     disguised = ["you grumble-dork", "you s n o t w e a s e l", "you flapxdoodler", "you grumbledorks"]
+    around = words(7000, 8).split(), words(7001, 8).split()  # an insult amid a long string without spaces
+    disguised += [joint.join([*around[0], insult, *around[1]]) for joint, insult in zip(["", ".", "/", "_"], [*INSULTS, "grumble-dork"], strict=True)]
     table = spark.createDataFrame([*rows, *((1000 + i, words(5000 + i, 30) + " " + text, None) for i, text in enumerate(disguised))], "doc_id long, text string, toxic int")
     found = {row.doc_id: row for row in score_toxicity(table, table.select("doc_id", "toxic")).collect()}
     held_out = [i for i in range(900) if zlib.crc32(str(i).encode()) % 5 == 0]
