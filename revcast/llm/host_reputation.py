@@ -3,8 +3,9 @@
 Few pages of a host are labelled, so its rate of bad pages is shrunk towards
 that of its registered domain, the domain's towards its suffix, and the suffix's
 towards all pages, each through a beta-binomial prior whose strength is estimated
-from the counts.  A host is blocked only if the lower bound of its posterior is
-high: a host without evidence passes.
+from the counts.  A host without labelled pages has the rate of its domain, else
+of its suffix, else of all pages.  A host is blocked only if the lower bound of
+its posterior is high.
 """
 
 from __future__ import annotations
@@ -58,22 +59,22 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str], block
     ``labels``: page_id and bad (1 or 0).  A host is blocked if its posterior rate
     of bad pages, less ``deviations`` standard deviations, is over ``block_above``.
 
-    Returns page_id, host, path, rule, verdict, bad_rate and bad_at_least (null for
-    hosts without a labelled page), one row for each page.  Null urls and urls
+    Returns page_id, host, path, rule, verdict, bad_rate and bad_at_least (null
+    without a host), one row for each page.  Null urls and urls
     without ``://`` have an empty host and path and are allowed.  Other columns are
     ignored; an empty table gives no rows.
     """
     host, path = host_and_path(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
-    labelled = parts.where("host != ''").join(labels.where("bad in (0, 1)").select("page_id", "bad"), "page_id")
+    outcomes = parts.where("host != ''").join(labels.where("bad in (0, 1)").select("page_id", "bad"), "page_id", "left")
     names = F.split("host", r"\.")
     counts = (
-        labelled.groupBy("host")
-        .agg(F.count("*").alias("n"), F.sum("bad").cast("double").alias("bad"))
+        outcomes.groupBy("host")
+        .agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).cast("double").alias("bad"))
         .withColumn("domain", F.array_join(F.slice(names, F.greatest(F.size(names) - 1, F.lit(1)), 2), "."))
         .withColumn("suffix", F.element_at(names, -1))
     )
-    hosts = stored(counts, "labelled-hosts")
+    hosts = stored(counts, "hosts")
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     overall = hosts.agg((F.coalesce(F.sum("bad"), F.lit(0)) + 0.5) / (F.coalesce(F.sum("n"), F.lit(0)) + 1)).first()[0]
