@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,54 +42,121 @@ ATTRIBUTE = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=/>]|$)|display\s*:\s*none", re.I)
 
 
+#: Class names such as ``has-sidebar`` tell about the page, not about the element's content.
+ABOUT_PAGE = re.compile(r"(?:^|(?<=\s))(?:has|with|no)-\S+")
+#: Elements whose content isn't shown as text, whatever it holds.
+UNSEEN = RAW | frozenset("noscript template button select svg iframe head".split())
+CELLS = frozenset("td th".split())
+TABLE_PARTS = CELLS | frozenset("table caption tr tbody thead tfoot".split())
+ARTICLES = ("article", "main")
+#: Open elements that a start tag ends, as their end tags may be left out, and those that it doesn't look beyond.
+ENDED_BY = {
+    "li": (frozenset(["li"]), frozenset("ul ol menu table td th".split())),
+    **dict.fromkeys(("dt", "dd"), (frozenset(["dt", "dd"]), frozenset("dl table td th".split()))),
+    **dict.fromkeys(CELLS, (CELLS, frozenset(["tr", "table"]))),
+    "tr": (frozenset(["tr"]), frozenset(["table"])),
+    **dict.fromkeys(("tbody", "thead", "tfoot"), (frozenset("tbody thead tfoot".split()), frozenset(["table"]))),
+}
+ENDS_PARAGRAPH = frozenset([*BLOCKS, *"aside footer form nav menu dialog".split()]) - TABLE_PARTS - frozenset("html body legend".split()) | {"table"}
+
+
 def is_side_part(name: str, attributes: str, in_article: bool) -> bool:
     if name in LEFT_OUT or name == "header" and not in_article:
         return True
     if len(attributes) < 4 or name in ("html", "body", "article", "main"):
         return False
-    values = " ".join("".join(m) for m in ATTRIBUTE.findall(attributes)).lower()
-    return bool(values and SIDE_PARTS.search(values)) or bool(HIDDEN.search(attributes))
+    if HIDDEN.search(attributes):
+        return True
+    values = "" if name in INLINE else " ".join("".join(m) for m in ATTRIBUTE.findall(attributes)).lower()
+    return bool(values and SIDE_PARTS.search(ABOUT_PAGE.sub(" ", values)))
+
+
+class OpenElements:
+    """The elements open at a place of a page, and where the parts beside the article end."""
+
+    def __init__(self):
+        self.stack: list[tuple[str, int, bool]] = []  # name, number of the start tag, whether it is a side part
+        self.counts: Counter[str] = Counter()
+        self.article = -1  # start tag of the last article that isn't within another
+        self.skipped: dict[int, tuple[int, int]] = {}  # start tag: the tag and the place at which the page goes on
+
+    def in_article(self) -> bool:
+        return self.counts["article"] + self.counts["main"] > 0
+
+    def start(self, name: str, number: int, side_part: bool) -> None:
+        if name in ARTICLES and not self.in_article() and not any(self.counts[unseen] for unseen in UNSEEN):
+            self.article = number
+        self.stack.append((name, number, side_part))
+        self.counts[name] += 1
+
+    def end(self, names: frozenset[str], beyond: frozenset[str] | None, here: tuple[int, int], after: tuple[int, int]) -> None:
+        """End the innermost element with one of the names, and all within it, unless
+        one of ``beyond`` (None: any but inline elements) lies between.  The page goes
+        on ``after`` it, and ``here`` for elements without an end tag."""
+        if not any(self.counts[name] for name in names):
+            return
+        for depth in range(len(self.stack) - 1, -1, -1):
+            name = self.stack[depth][0]
+            if name in names:
+                self.cut(depth, here, after)
+                return
+            if name not in INLINE if beyond is None else name in beyond:
+                return
+
+    def cut(self, depth: int, here: tuple[int, int], after: tuple[int, int]) -> None:
+        for place, (name, first, side_part) in enumerate(self.stack[depth:]):
+            self.counts[name] -= 1
+            if side_part and (name in UNSEEN or self.article < first):  # what holds the article isn't beside it
+                self.skipped[first] = here if place else after
+        del self.stack[depth:]
 
 
 def pieces(page: str) -> Iterator[tuple[str, str]]:
     """(tag name, "") and ("", text) in turn, without the parts beside the article.
     Closing tags start with a slash."""
-    at, skipping, depth, articles = 0, "", 0, 0
-    while at <= len(page):
-        found = MARKUP.search(page, at)
-        end = found.start() if found else len(page)
-        if end > at and not skipping:
-            yield "", page[at:end]
-        if not found:
-            return
+    tags, at, elements = [], 0, OpenElements()
+    while found := MARKUP.search(page, at):
         at = found.end()
-        name = (found[2] or "").lower()
+        name, closing, attributes = (found[2] or "").lower(), bool(found[1]), found[3] or ""
+        number = len(tags)
+        here, after = (number, found.start()), (number + 1, at)
+        tags.append((found.start(), at, name, closing))
         if not name:
             continue
-        closing, attributes = bool(found[1]), found[3]
-        if skipping:
-            if name == skipping and not attributes.endswith("/>"):
-                depth += -1 if closing else 1
-                if not depth:
-                    skipping = ""
-            elif closing and name in ("article", "main", "body") and articles:  # the part was never closed
-                skipping, articles = "", articles - 1
-                yield "/" + name, ""
+        if closing:
+            elements.end(frozenset([name]), None if name in INLINE else frozenset() if name in TABLE_PARTS else CELLS, here, after)
             continue
-        if name in ("article", "main"):
-            articles = max(0, articles + (-1 if closing else 1))
-        side_part = not closing and is_side_part(name, attributes, articles > 0)
-        if not side_part:
-            yield ("/" if closing else "") + name, ""
-        elif name not in INLINE:
-            yield "hr", ""  # a part beside the article still ends the block before it
-        if closing or name in VOID or attributes.endswith("/>") and name not in RAW:
+        if name in ENDS_PARAGRAPH and elements.counts["p"]:
+            elements.end(frozenset(["p"]), None, here, here)
+        if name in ENDED_BY:
+            elements.end(*ENDED_BY[name], here, here)
+        side_part = is_side_part(name, attributes, elements.in_article())
+        if name in VOID or attributes.endswith("/>") and name not in RAW:
+            if side_part:
+                elements.skipped[number] = after
             continue
+        elements.start(name, number, side_part)
         if name in RAW:
             close = re.compile(f"</{name}[\\s/>]", re.I).search(page, at)
             at = close.start() if close else len(page)
-        if side_part:
-            skipping, depth = name, 1
+    rest = len(tags), len(page)
+    elements.cut(0, rest, rest)
+    at, number = 0, 0
+    while number < len(tags):
+        start, end, name, closing = tags[number]
+        if start > at:
+            yield "", page[at:start]
+        at = end
+        if number in elements.skipped:
+            if name not in INLINE:
+                yield "hr", ""  # a part beside the article still ends the block before it
+            number, at = elements.skipped[number]
+            continue
+        if name:
+            yield ("/" if closing else "") + name, ""
+        number += 1
+    if at < len(page):
+        yield "", page[at:]
 
 
 def blocks(page: str) -> Iterator[tuple[list[str], str]]:

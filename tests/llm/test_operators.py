@@ -14,7 +14,7 @@ from tokenizers.models import Unigram
 
 from revcast.llm.bpe_joining import encode_and_decode
 from revcast.llm.host_reputation import judge_urls
-from revcast.llm.main_text import extract_main_text
+from revcast.llm.main_text import INLINE, extract_main_text, pieces
 from revcast.llm.mixture_packing import pack_documents
 from revcast.llm.near_duplicates import link_near_duplicates
 from revcast.llm.nearest_vectors import find_nearest
@@ -198,6 +198,23 @@ def test_main_text_is_the_article(spark):
         assert row.text == ("" if row.page_id in (90, 91, 92) else "A & B\nFirst part goes on.\nSecond <part>.")
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body><div class='content has-sidebar'><article><p>One two.<p>Three.</article></div></body>",
+        "<body><div class=sidebar><p>Links</p><article><p>One two.<p>Three.</article></div></body>",
+        "<body><form><article><p>One two.</p><p>Three.</p></article></form></body>",
+        "<body><article><p class=notice>Beware<p>One two.</p><p>Three.</p></article></body>",
+        "<body><p class=notice>Beware<p>One two.</p><p>Three.</p></body>",
+        "<body><article><ul><li class=share>Share<li>One two.<li>Three.</ul></article></body>",
+        "<body><article><p>One <span class='search-term'>two</span>.</p><p>Three.</p><div class=comments><article>Nice!</article></div></article></body>",
+    ],
+)
+def test_only_parts_beside_the_article_are_left_out(page):
+    text = " ".join("".join(text or " " * (tag.lstrip("/") not in INLINE) for tag, text in pieces(page)).split())
+    assert text.removeprefix("Links ") == "One two. Three."
+
+
 def test_hosts_with_many_bad_pages_are_blocked(spark):
     rows = [(i, f"http://{'bad' if i % 2 else 'good'}.example.org/{i}") for i in range(400)] + [(900, None), (901, "no host"), (902, "x://A.example.com?q"), (None, "http://new.example.org")]
     pages = spark.createDataFrame(rows, "page_id long, url string").withColumn("rule", F.lit("x"))
