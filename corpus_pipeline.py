@@ -19,27 +19,45 @@ from revcast.llm.vocabulary import BYTE_BPE_FILE, vocabulary_path
 from revcast.sources.tables import read_table
 
 
-def chosen(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that no verdict (doc_id, kept) rejects, unchanged.
-    A document without an id can't be told from others, so it stays."""
-    rejected = verdicts.where("not kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+def with_row_keys(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` stored with a ``row_key``, and the same rows with it as their doc_id:
+    ids may be missing or repeated, so verdicts are given and applied by row."""
+    keyed = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    return keyed, keyed.withColumn("doc_id", F.col("row_key"))
+
+
+def labels_by_row(spark: SparkSession, keyed: DataFrame, sf_dir: str, label: str) -> DataFrame:
+    """Each row's label, with the row's key as doc_id."""
+    labels = read_table(spark, sf_dir, "labels").select("doc_id", label)
+    return keyed.select("doc_id", "row_key").join(labels, "doc_id").select(F.col("row_key").alias("doc_id"), label)
+
+
+def chosen(keyed: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` that no verdict (row_key, kept) rejects, without their keys."""
+    return keyed.join(verdicts.where("not kept").select("row_key"), "row_key", "left_anti").select(*(c for c in keyed.columns if c != "row_key"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that aren't toxic."""
-    scored = score_toxicity(docs, read_table(spark, sf_dir, "labels").select("doc_id", "toxic"))
-    return chosen(docs, scored.select("doc_id", (F.col("predicted") == 0).alias("kept")))
+    keyed, rows = with_row_keys(docs)
+    scored = score_toxicity(rows, labels_by_row(spark, keyed, sf_dir, "toxic"))
+    return chosen(keyed, scored.select(F.col("doc_id").alias("row_key"), (F.col("predicted") == 0).alias("kept")))
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return chosen(docs, judge_quality(docs, read_table(spark, sf_dir, "labels")).select("doc_id", "kept"))
+    keyed, rows = with_row_keys(docs)
+    judged = judge_quality(rows, labels_by_row(spark, keyed, sf_dir, "quality"))
+    return chosen(keyed, judged.select(F.col("doc_id").alias("row_key"), "kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, and all others."""
-    return chosen(docs, link_near_duplicates(docs).select("doc_id", "kept"))
+    """One row of each group of near duplicates, that with the smallest id, and all others."""
+    keyed, rows = with_row_keys(docs)
+    groups = stored(link_near_duplicates(rows).select(F.col("doc_id").alias("row_key"), "component_id"), "duplicate-groups")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    first = groups.join(keyed.select("doc_id", "row_key"), "row_key").groupBy("component_id").agg(F.min(order)["row_key"].alias("first"))
+    return chosen(keyed, groups.join(first, "component_id").select("row_key", (F.col("row_key") == F.col("first")).alias("kept")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

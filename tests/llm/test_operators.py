@@ -247,3 +247,17 @@ def test_pipeline_keeps_one_clean_copy(spark):
         assert 0.5 * before < docs.count() <= before, name
     packed = corpus_pipeline.pack(spark, docs, folder)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_pipeline_judges_rows_with_missing_or_repeated_ids(spark, tmp_path):
+    import corpus_pipeline
+
+    good, other, junk = words(1, 80), words(2, 80), "short"
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(9)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    rows = [(None, good), (None, good), (None, junk), (5, other), (5, other), (5, junk), (6, good)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = corpus_pipeline.drop_poor(spark, docs, str(tmp_path))
+    assert sorted(row.text for row in docs.collect()) == sorted([good] * 3 + [other] * 2)
+    docs = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, docs.collect())) == [(5, other), (6, good)]
