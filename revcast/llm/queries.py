@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcast.llm.bpe_joining import encode_and_decode
+from revcast.llm.conversation_trie import build_trie
 from revcast.llm.host_reputation import host_and_path, judge_urls
 from revcast.llm.main_text import extract_main_text
 from revcast.llm.mixture_packing import pack_documents
@@ -96,3 +97,8 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels").select("doc_id", F.expr("int(quality = 0 or toxic = 1)").alias("bad"))
     outcomes = pages.select("page_id", document.alias("doc_id")).join(labels, "doc_id").select("page_id", "bad")
     return judge_urls(pages, outcomes, URL_RULES)
+
+
+def conversation_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prefix trie of all conversations."""
+    return build_trie(read_table(spark, tables_dir, "conversations"))
