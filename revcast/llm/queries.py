@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from revcast.llm.bpe_joining import encode_and_decode
 from revcast.llm.conversation_trie import build_trie
+from revcast.llm.fingerprints import link_fingerprints
 from revcast.llm.host_reputation import host_and_path, judge_urls
 from revcast.llm.main_text import extract_main_text
 from revcast.llm.mixture_packing import pack_documents
 from revcast.llm.near_duplicates import link_near_duplicates
 from revcast.llm.nearest_vectors import find_nearest
 from revcast.llm.quality_forest import judge_quality
+from revcast.llm.target_sampling import draw_towards_target
 from revcast.llm.token_counts import count_tokens, pieces_path
 from revcast.llm.token_files import read_token_files, write_token_files
 from revcast.llm.toxicity import score_toxicity
@@ -102,3 +104,13 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conversation_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The prefix trie of all conversations."""
     return build_trie(read_table(spark, tables_dir, "conversations"))
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint over four-word shingles and its group of close ones."""
+    return link_fingerprints(read_table(spark, tables_dir, "documents"), size=4)
+
+
+def documents_near_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by the likeness of their words to the benchmark's."""
+    return draw_towards_target(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), longest=1)
