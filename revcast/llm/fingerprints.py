@@ -29,8 +29,6 @@ SEGMENTS = ((0, 22), (22, 21), (43, 21))
 #: The code's generator polynomial, x^11 + x^9 + x^7 + x^6 + x^5 + x + 1.
 GENERATOR = 0b101011100011
 CODE_BITS, CHECK_BITS = 23, 11
-#: Fingerprints under one key that are compared with each other directly.
-CROWD = 4096
 CHUNK = 1 << 16
 
 
@@ -127,9 +125,9 @@ def links_within(prints: np.ndarray) -> list[tuple[int, int]]:
     return links
 
 
-def linked(batches):
+def linked(batches, crowd: int):
     """Links among the fingerprints of each key, from rows sorted by key.  The
-    fingerprints of keys with more than CROWD of them are linked with null."""
+    fingerprints of keys with more than ``crowd`` of them are linked with null."""
     open_key, waiting = None, np.zeros(0, np.int64)
     crowded, seen = False, set()
 
@@ -153,7 +151,7 @@ def linked(batches):
                 links += [] if crowded else close(waiting)
                 open_key, waiting, crowded = keys[start], np.zeros(0, np.int64), False
             waiting = np.concatenate([waiting, prints[start:end]])
-            if crowded or len(waiting) > CROWD:
+            if crowded or len(waiting) > crowd:
                 alone += waiting.tolist()
                 waiting, crowded = waiting[:0], True
         yield pd.DataFrame({"a": [a for a, _ in links] + alone, "b": pd.array([b for _, b in links] + [None] * len(alone), "Int64")})
@@ -161,7 +159,7 @@ def linked(batches):
     yield pd.DataFrame({"a": [a for a, _ in links], "b": pd.array([b for _, b in links], "Int64")})
 
 
-def links_in_crowds(crowd: DataFrame) -> DataFrame:
+def links_in_crowds(crowded: DataFrame) -> DataFrame:
     """Links for any number of fingerprints that lie close together.
 
     Two of them differ in four bits or fewer just where some word differs from each in two
@@ -177,14 +175,16 @@ def links_in_crowds(crowd: DataFrame) -> DataFrame:
                 some = prints[at : at + 256]
                 yield pd.DataFrame({"key": (some[:, None] ^ steps).ravel(), "fingerprint": np.repeat(some, len(steps))})
 
-    words = crowd.mapInPandas(spread, "key long, fingerprint long")
+    words = crowded.mapInPandas(spread, "key long, fingerprint long")
     first = words.groupBy("key").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("last")).where("a != last")
     return words.join(first, "key").where("a != fingerprint").select("a", F.col("fingerprint").alias("b")).distinct()
 
 
-def link_fingerprints(documents: DataFrame, size: int = 5) -> DataFrame:
+def link_fingerprints(documents: DataFrame, size: int = 5, crowd: int = 4096) -> DataFrame:
     """Group documents whose fingerprints differ in four bits or fewer.
 
+    Up to ``crowd`` fingerprints that meet at a key are compared with each other there; for more,
+    common neighbours are searched, which takes time in proportion to their number.
     Returns doc_id, fingerprint (16 hexadecimal digits) and component_id (the smallest doc_id
     reachable over links, itself included), one row for each input row.  No link is missed.
     Null and blank texts have the fingerprint zero and are linked like any other.  A row without
@@ -202,10 +202,10 @@ def link_fingerprints(documents: DataFrame, size: int = 5) -> DataFrame:
                 yield pd.DataFrame({"key": found, "fingerprint": prints[at : at + 4096][rows]})
 
     met = distinct.select("fingerprint").mapInPandas(keys, "key long, fingerprint long").repartition("key").sortWithinPartitions("key", "fingerprint")
-    links = stored(met.mapInPandas(linked, "a long, b long").distinct(), "fingerprint-links")
-    crowd = links.where("b is null").select(F.col("a").alias("fingerprint"))
-    if not crowd.isEmpty():
-        links = stored(links.where("b is not null").union(links_in_crowds(crowd)).distinct(), "fingerprint-links")
+    links = stored(met.mapInPandas(lambda batches: linked(batches, crowd), "a long, b long").distinct(), "fingerprint-links")
+    crowded = links.where("b is null").select(F.col("a").alias("fingerprint"))
+    if not crowded.isEmpty():
+        links = stored(links.where("b is not null").union(links_in_crowds(crowded)).distinct(), "fingerprint-links")
     roots = components(links).select(F.col("id").alias("fingerprint"), "root")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"), F.sum("n").alias("members")).where("members > 1")

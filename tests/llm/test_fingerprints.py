@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from revcast.llm import fingerprints
-from revcast.llm.fingerprints import codewords, link_fingerprints, linked, meeting_keys
+from revcast.llm.fingerprints import codewords, link_fingerprints, meeting_keys
 from revcast.llm.queries import fingerprint_groups
 from tests.conftest import tables_dir
 
@@ -83,13 +83,10 @@ def made_up_texts():
 
 
 @pytest.mark.parametrize("crowd", [4096, 5])
-def test_groups_equal_brute_force(spark, monkeypatch, crowd):
+def test_groups_equal_brute_force(spark, crowd):
     texts = made_up_texts()
     documents = spark.createDataFrame([(*row, "x", 1) for row in texts], "doc_id long, text string, fingerprint string, root long")
-    # Functions that tasks run read the limit of the worker's own module, so it is set in what they are sent.
-    within = lambda batches, limit=crowd: (setattr(fingerprints, "CROWD", limit), linked(batches))[1]
-    monkeypatch.setattr(fingerprints, "linked", within)
-    check(link_fingerprints(documents, size=4), texts, 4)
+    check(link_fingerprints(documents, size=4, crowd=crowd), texts, 4)
 
 
 def test_no_documents_give_no_rows(spark):
