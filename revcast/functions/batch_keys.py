@@ -49,10 +49,6 @@ def data_key(prefix: Column, city: Column) -> Column:
     return F.concat(prefix, F.lit("/"), city, F.lit(".csv"))
 
 
-def trim_slashes(prefix: Column) -> Column:
-    return F.regexp_replace(prefix, r"/+$", "")
-
-
 def batch_start(prefix: Column) -> Column:
     """UTC instant of the text before the first ``@``, NULL when it does not parse.
 

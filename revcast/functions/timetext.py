@@ -131,3 +131,20 @@ def next_schedule_seconds(ts) -> Column:
     secs = epoch_seconds(ts) - F.lit(SCHEDULE_OFFSET_SECONDS)
     k = F.ceil(secs / F.lit(SCHEDULE_SECONDS))
     return k * SCHEDULE_SECONDS + SCHEDULE_OFFSET_SECONDS
+
+
+# Loads run every hour at minute 30.
+LOAD_SECONDS = 3600
+LOAD_OFFSET_SECONDS = 30 * 60
+
+
+def first_load_from(ts) -> Column:
+    """The number of the first hourly load at or after ``ts``, counted from 1970-01-01 00:30."""
+    ts = _col(ts)
+    fraction = F.extract(F.lit("SECOND"), ts) > F.second(ts)
+    return F.ceil((epoch_seconds(ts) + fraction.cast("long") - LOAD_OFFSET_SECONDS) / LOAD_SECONDS)
+
+
+def load_start(number) -> Column:
+    """The start of the hourly load with this number."""
+    return from_epoch_seconds(_col(number) * LOAD_SECONDS + LOAD_OFFSET_SECONDS)

@@ -9,6 +9,9 @@ given as columns (for one batch per bucket: bucket, key, line number).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +19,7 @@ from pyspark.sql import functions as F
 from revcast.functions.numbers import measure_value
 from revcast.operators.revisions import last_writes
 from revcast.schemas import MEASURES
-
-
-class LoadRejected(ValueError):
-    """A load that would break staging's constraints; nothing was written."""
+from revcast.sources.stored import LoadRejected
 
 
 def typed_rows(rows: DataFrame, keep: tuple[str, ...]) -> DataFrame:
@@ -44,12 +44,15 @@ def validate(typed: DataFrame) -> dict:
     return stats.asDict()
 
 
-def prepared_load(rows: DataFrame, order: tuple[str, ...]) -> tuple[DataFrame, dict]:
-    """Validate the load's rows, then reduce them to one winner per (time, city).
+@contextmanager
+def prepared_load(rows: DataFrame, order: tuple[str, ...], keep: tuple[str, ...] = ()) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The load's typed rows, validated, and one winner per (time, city).
 
-    The typed rows are persisted so validation and the upsert parse the CSV
-    text once; a lost block is recomputed from the landing store."""
-    typed = typed_rows(rows, order).persist(StorageLevel.MEMORY_AND_DISK)
-    stats = validate(typed)
-    winners = last_writes(typed, values=MEASURES, order=order)
-    return winners.select("time", *MEASURES, "city"), stats
+    The typed rows (with the columns ``keep``) are persisted until the load is done, so that the
+    CSV text is parsed once; a lost block is recomputed from the landing store."""
+    typed = typed_rows(rows, tuple(dict.fromkeys((*order, *keep)))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        validate(typed)
+        yield typed, last_writes(typed, values=MEASURES, order=order)
+    finally:
+        typed.unpersist()

@@ -16,10 +16,10 @@ from revcast.schemas import KEY, MEASURES
 STAGING_COLUMNS = ("time", "temperature_2m", "relativehumidity_2m", "city")
 
 
-def upsert(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def upsert(stored: DataFrame, incoming: DataFrame, columns=STAGING_COLUMNS) -> DataFrame:
     """Stored rows whose key is not incoming, plus every incoming row."""
-    incoming = incoming.select(*STAGING_COLUMNS)
-    kept = stored.select(*STAGING_COLUMNS).join(incoming.select(*KEY), list(KEY), "left_anti")
+    incoming = incoming.select(*columns)
+    kept = stored.select(*columns).join(incoming.select(*KEY), list(KEY), "left_anti").select(*columns)
     return kept.unionByName(incoming)
 
 

@@ -13,27 +13,31 @@ from pyspark.sql import functions as F
 
 from revcast.operators import batches
 from revcast.operators.loading import prepared_load
-from revcast.plans.landing import _COMMITTED, _CSV_OBJECTS, _H_VALUE, _LATEST, _T_VALUE, _csv_rows_sql, load_audit_of
+from revcast.plans.landing import _COMMITTED, _CSV_OBJECTS, _H_VALUE, _LATEST, _T_VALUE, _csv_rows_sql, load_counts
 from revcast.plans.staging import rebuild_models_from
 from revcast.plans.staging_store import staging_table, upsert_into
-from revcast.sources.tables import new_workspace, read_table
+from revcast.sources.landing import parse_csv_objects
+from revcast.sources.tables import cut_lineage, new_workspace, read_table
 
 
 def load_chosen_batches(spark: SparkSession, root: str, objects: DataFrame, chosen: DataFrame, stored: DataFrame,
                         order: tuple[str, ...]) -> DataFrame:
-    """Create staging under ``root`` if absent (seeded with ``stored``), load
-    the CSV rows of the ``chosen`` batches in ``order``, append to the load
-    report and rebuild both models, whose names stay the same for one ``root``.  Returns staging read back."""
+    """Create staging under ``root`` if absent, with the rows of ``stored`` in it, load the CSV
+    rows of the ``chosen`` batches in ``order``, and rebuild both models, whose names stay the
+    same for one ``root``.  The load report gets a row for each batch once its rows are stored.
+    Returns staging read back."""
     table = staging_table(spark, f"{root}/staging")
-    if table.create_if_absent():
-        table.replace_all(stored)
-    rows = batches.batch_csv_rows(objects, chosen)
+    table.create_if_absent(lambda: stored)
+    chosen = cut_lineage(chosen)
+    files = batches.csv_objects(objects).join(chosen.select("bucket", "prefix"), ["bucket", "prefix"], "left_semi")
+    rows = parse_csv_objects(files, keep=("bucket", "key", "prefix"))
     extra = [c for c in order if c not in rows.columns]
     if extra:
         rows = rows.join(chosen.select("bucket", "prefix", *extra), ["bucket", "prefix"])
-    winners, _ = prepared_load(rows, order)
-    load_audit_of(objects, chosen).write.mode("append").parquet(f"{root}/load_report")
-    upsert_into(table, winners)
+    with prepared_load(rows, order, keep=("bucket", "prefix")) as (typed, winners):
+        upsert_into(table, winners)
+        counts = load_counts(chosen, files, typed)
+        counts.write.mode("append").parquet(f"{root}/load_report")
     rebuild_models_from(spark, table.rows(), f"{root}/models", prefix=f"store_{hashlib.sha256(root.encode()).hexdigest()[:12]}_")
     return table.rows()
 

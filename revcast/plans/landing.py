@@ -281,25 +281,21 @@ FROM l
 """
 
 
-def load_audit_of(objects: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Rows and files each chosen batch submits; header-only files count."""
-    files = batches.csv_objects(objects).join(chosen.select("bucket", "prefix"), ["bucket", "prefix"], "left_semi")
-    file_counts = files.groupBy("bucket", "prefix").agg(F.count(F.lit(1)).alias("files"))
-    row_counts = parse_csv_objects(files, keep=("bucket", "prefix")).groupBy("bucket", "prefix").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    return (
-        chosen.select("bucket", "prefix")
-        .join(row_counts, ["bucket", "prefix"], "left")
-        .join(file_counts, ["bucket", "prefix"], "left")
-        .select("bucket", "prefix", F.coalesce("rows", F.lit(0)).alias("rows"), F.coalesce("files", F.lit(0)).alias("files"))
-    )
+def load_counts(chosen: DataFrame, files: DataFrame, rows: DataFrame) -> DataFrame:
+    """The number of ``rows`` and ``files`` that each chosen batch submits; header-only files count."""
+    batch = ["bucket", "prefix"]
+    counted = chosen.select(*batch)
+    for name, submitted in (("rows", rows), ("files", files)):
+        counted = counted.join(submitted.groupBy(*batch).agg(F.count(F.lit(1)).alias(name)), batch, "left")
+    return counted.fillna(0, ["rows", "files"])
 
 
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per bucket, rows and files the load of its newest committed batch submits."""
     objects = _objects(spark, tables_dir)
-    return load_audit_of(objects, batches.latest_committed(objects))
+    chosen = batches.latest_committed(objects, fail_without_commit=False)
+    files = batches.csv_objects(objects).join(chosen.select("bucket", "prefix"), ["bucket", "prefix"], "left_semi")
+    return load_counts(chosen, files, parse_csv_objects(files, keep=("bucket", "prefix")))
 
 
 BATCH_VALIDATION_REPORT_SQL = f"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from revcast.functions.timetext import day_of, hour_of
 from revcast.operators import models, quality
 from revcast.operators.upsert import STAGING_COLUMNS
-from revcast.plans.staging_store import staging_table
+from revcast.plans.staging_store import seeded_staging
 from revcast.sources.tables import new_workspace, read_table, replace_table
 
 # ``percentile_approx`` accuracy: rank error at most 1/ACCURACY of the count.
@@ -113,11 +113,9 @@ STAGING_CREATE_SQL = MATERIALIZE_TABLE_SQL
 def staging_create(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create the staging table only when absent; an existing table keeps its rows.
 
-    Runs against a table already holding the stored snapshot, twice, and
-    returns its rows afterwards."""
-    table = staging_table(spark, new_workspace(spark, "staging_create") + "/staging")
-    if table.create_if_absent():
-        table.replace_all(read_table(spark, tables_dir, "staging_snapshot"))
+    The table declares its not-null columns and its key, and refuses rows that break them.
+    Runs against a table already holding the stored snapshot, twice, and returns its rows afterwards."""
+    table = seeded_staging(spark, "staging_create", read_table(spark, tables_dir, "staging_snapshot"))
     table.create_if_absent()
     table.create_if_absent()
     return table.rows()

@@ -1,57 +1,45 @@
-"""Writing the staging table: validate, upsert touched days, check the key."""
+"""The staging table: declared rules, and upserts that take effect in one step."""
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from revcast.functions.timetext import day_text
-from revcast.operators.loading import LoadRejected
-from revcast.operators.upsert import STAGING_COLUMNS, key_violations, upsert
+from revcast.operators.upsert import upsert
 from revcast.schemas import KEY, STAGING
-from revcast.sources.tables import DayPartitionedTable, new_workspace
+from revcast.sources.stored import StoredTable
+from revcast.sources.tables import new_workspace
 
 
+def day_of_time(rows: DataFrame):
+    return day_text(rows["time"])
 
-def staging_table(spark: SparkSession, path: str) -> DayPartitionedTable:
-    return DayPartitionedTable(spark, path, STAGING)
 
+def staging_table(spark: SparkSession, path: str, schema=STAGING) -> StoredTable:
+    """Staging at ``path``: time and city are never null and together unique.  ``schema``
+    may have further columns."""
+    return StoredTable(spark, path, schema, day_of_time, KEY)
 
-def seeded_staging(spark: SparkSession, job: str, stored: DataFrame) -> DayPartitionedTable:
+
+def seeded_staging(spark: SparkSession, job: str, stored: DataFrame) -> StoredTable:
     """A staging table in a fresh workspace holding ``stored`` (staging as it
     was before the loads this job applies)."""
     table = staging_table(spark, new_workspace(spark, job) + "/staging")
-    table.replace_all(stored)
+    table.create_if_absent(lambda: stored)
     return table
 
 
-def touched_days(rows: DataFrame) -> list[str]:
-    return [r.day for r in rows.select(day_text(F.col("time")).alias("day")).distinct().collect()]
-
-
-def check_keys(rows: DataFrame) -> None:
-    if key_violations(rows).limit(1).count():
-        raise LoadRejected("incoming rows with a NULL time or city")
-
-
-def upsert_into(table: DayPartitionedTable, winners: DataFrame) -> list[str]:
-    """Upsert one row per key into ``table``, rewriting only the touched days.
+def upsert_into(table: StoredTable, winners: DataFrame, marks: dict | None = None) -> list[str]:
+    """Upsert one row per key into ``table``, rewriting only the days that receive rows.
 
-    Checks NULL keys before writing and key uniqueness after.  Returns the
-    touched days.  The winners are persisted while the checks, the day list
-    and the range-partitioned write each read them."""
-    winners = winners.select(*STAGING_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    Rows that break the table's rules reject the whole load.  ``marks`` are stored in the same
+    step.  Returns the days touched.  The winners are kept while the day list and the write read them."""
+    winners = winners.select(*table.schema.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        check_keys(winners)
-        days = touched_days(winners)
-        if not days:
-            return days
-        stored = table.read().where(F.col("day").isin(days)).select(*STAGING_COLUMNS)
-        table.overwrite_days(upsert(stored, winners))
+        days = table.parts_in(winners)
+        if days or marks:
+            table.replace(upsert(table.rows(days), winners, winners.columns), days, marks)
     finally:
         winners.unpersist()
-    dups = table.read().where(F.col("day").isin(days)).groupBy(*KEY).count().where("count > 1")
-    if dups.limit(1).count():
-        raise RuntimeError("staging holds a repeated (time, city) after the upsert")
     return days

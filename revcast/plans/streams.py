@@ -5,12 +5,13 @@ folder of the shared folder, and returns the table the stream maintains."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revcast.plans.extract import EXTRACT_BATCH_SQL
 from revcast.plans.ingest import BACKFILL_COMMITTED_BATCHES_SQL
 from revcast.plans.load_log import LAST_WRITE_WINS_SQL, LATEST_REVISION_DAILY_SQL
 from revcast.sources.tables import new_workspace, read_table, read_table_stream
-from revcast.streaming.landing import ingest_stream
+from revcast.streaming.landing import LandingStream
 from revcast.streaming.responses import flatten_stream
 from revcast.streaming.revisions import keep_last_writes
 
@@ -34,15 +35,21 @@ def stream_latest_daily(spark: SparkSession, tables_dir: str, max_files_per_trig
     return daily.rows()
 
 
+def landing_files_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landing store's objects as a stream; a store keeps one upload of each."""
+    objects = read_table_stream(spark, tables_dir, "landing_files", max_files_per_trigger)
+    return objects.withColumn("upload_id", F.lit(0).cast("long"))
+
+
 STREAM_INGEST_SQL = BACKFILL_COMMITTED_BATCHES_SQL
 
 
 def stream_ingest(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Staging after loading every committed batch of the landing stream, in commit order."""
-    objects = read_table_stream(spark, tables_dir, "landing_files", max_files_per_trigger)
     stored = read_table(spark, tables_dir, "staging_snapshot")
-    staging, _, _ = ingest_stream(objects, stored, new_workspace(spark, "stream_ingest"))
-    return staging.rows()
+    stream = LandingStream(spark, new_workspace(spark, "stream_ingest"), stored, stop_on_bad=True)
+    stream.run(landing_files_stream(spark, tables_dir, max_files_per_trigger))
+    return stream.staging.rows().drop("late")
 
 
 STREAM_REFRESH_SQL = f"""
@@ -55,10 +62,10 @@ FROM ({BACKFILL_COMMITTED_BATCHES_SQL}) GROUP BY 1, 2
 
 def stream_refresh(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The daily summary, refreshed for the touched days after every streamed load."""
-    objects = read_table_stream(spark, tables_dir, "landing_files", max_files_per_trigger)
     stored = read_table(spark, tables_dir, "staging_snapshot")
-    _, _, summary = ingest_stream(objects, stored, new_workspace(spark, "stream_refresh"), refresh=True)
-    return summary.rows()
+    stream = LandingStream(spark, new_workspace(spark, "stream_refresh"), stored, refresh=True, stop_on_bad=True)
+    stream.run(landing_files_stream(spark, tables_dir, max_files_per_trigger))
+    return stream.summary.rows()
 
 
 STREAM_FLATTEN_RESPONSES_SQL = f"""

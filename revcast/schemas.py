@@ -18,12 +18,6 @@ STAGING = T.StructType(
     ]
 )
 
-# Staging as stored on disk: partitioned by the day text of ``time``.
-STAGING_STORED = T.StructType(
-    [f if f.name not in KEY else T.StructField(f.name, f.dataType, True) for f in STAGING.fields]
-    + [T.StructField("day", T.StringType(), True)]
-)
-
 DAILY_SUMMARY = T.StructType(
     [
         T.StructField("date", T.DateType(), True),

@@ -110,7 +110,3 @@ def inventory(objects: DataFrame, prefix: str = "") -> DataFrame:
     """Objects whose key starts with ``prefix`` (everything when empty), markers included."""
     listed = objects.select("bucket", "key", "size", "last_modified")
     return listed.where(F.col("key").startswith(prefix)) if prefix else listed
-
-
-def csv_schema_strings() -> T.StructType:
-    return T.StructType([T.StructField(c, T.StringType(), True) for c in CSV_COLUMNS])

@@ -11,11 +11,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from revcast.functions.timetext import day_text
-from revcast.schemas import KEY
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -62,66 +57,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _ranged(df: DataFrame, part: str, columns) -> DataFrame:
-    """Range-partition rows on (partition value, ``columns``) before a
-    partitioned write.  Each task takes one contiguous range, so it writes
-    one file for each table partition it touches: a large partition is split
-    over many tasks and small ones share a task, and adaptive execution
-    merges ranges that came out small."""
-    return df.repartitionByRange(F.col(part), *[F.col(c) for c in columns])
-
-
-class DayPartitionedTable:
-    """A Parquet table partitioned by the day text of its ``time`` column.
-
-    ``day`` depends only on the key, so a row never changes partition and an
-    upsert rewrites only the days that received rows (dynamic partition
-    overwrite).  Reads always use the declared schema, so ``day`` stays text.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.stored_schema = T.StructType(list(schema.fields) + [T.StructField("day", T.StringType(), True)])
-
-    def exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
-
-    def create_if_absent(self) -> bool:
-        """Create an empty table; an existing table and its rows are left untouched."""
-        if self.exists():
-            return False
-        empty = self.spark.createDataFrame([], self.stored_schema)
-        empty.write.mode("errorifexists").partitionBy("day").parquet(self.path)
-        return True
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.stored_schema).parquet(self.path)
-
-    def rows(self) -> DataFrame:
-        return self.read().select(*[f.name for f in self.schema.fields])
-
-    def with_day(self, df: DataFrame) -> DataFrame:
-        return df.select(*[f.name for f in self.schema.fields]).withColumn("day", day_text(F.col("time")))
-
-    def overwrite_days(self, df: DataFrame) -> None:
-        """Replace exactly the day partitions present in ``df``."""
-        (
-            _ranged(self.with_day(df), "day", KEY)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(self.path)
-        )
-
-    def replace_all(self, df: DataFrame) -> None:
-        _ranged(self.with_day(df), "day", KEY).write.mode("overwrite").partitionBy("day").parquet(self.path)
-
-
 def replace_table(spark: SparkSession, df: DataFrame, name: str, root: str) -> DataFrame:
     """Rebuild a table in full.
 
@@ -137,61 +72,3 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, root: str) -> D
     else:
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
     return spark.table(name)
-
-
-class PartitionedTable:
-    """A Parquet table partitioned by a text column derived from each row.
-
-    ``part_of`` maps a DataFrame holding the table's columns to the partition
-    value of each row; it must depend only on the row's key, so a key never
-    moves between partitions.  Writers replace only the partitions present in
-    what they write (dynamic partition overwrite).
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, part_of, part_name: str = "part"):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.part_of = part_of
-        self.part_name = part_name
-        self.stored_schema = T.StructType(list(schema.fields) + [T.StructField(part_name, T.StringType(), True)])
-
-    def exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
-
-    def create_if_absent(self) -> bool:
-        if self.exists():
-            return False
-        self.spark.createDataFrame([], self.stored_schema).write.mode("errorifexists").partitionBy(self.part_name).parquet(self.path)
-        return True
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.stored_schema).parquet(self.path)
-
-    def rows(self) -> DataFrame:
-        return self.read().select(*[f.name for f in self.schema.fields])
-
-    def read_parts(self, parts: list[str]) -> DataFrame:
-        """Rows of the listed partitions only (the filter prunes the scan)."""
-        return self.read().where(F.col(self.part_name).isin(parts)).select(*[f.name for f in self.schema.fields])
-
-    def with_part(self, df: DataFrame) -> DataFrame:
-        df = df.select(*[f.name for f in self.schema.fields])
-        return df.withColumn(self.part_name, self.part_of(df))
-
-    def parts_in(self, df: DataFrame) -> list[str]:
-        """Distinct partition values of ``df``."""
-        return [r[0] for r in self.with_part(df).select(self.part_name).distinct().collect()]
-
-    def overwrite_parts(self, df: DataFrame) -> None:
-        """Replace exactly the partitions present in ``df``."""
-        (
-            _ranged(self.with_part(df), self.part_name, [f.name for f in self.schema.fields][:2])
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.part_name)
-            .parquet(self.path)
-        )

@@ -1,137 +1,139 @@
-"""The landing store as a stream: load every committed batch once, in commit
-order, and keep the derived models equal to a full rebuild.
-
-Objects arriving in a micro-batch are first merged into an objects table
-(partitioned by batch, one copy per key, so a replay adds nothing).  Markers
-among them name the batches that just committed; those not yet in the load
-log are loaded in commit order (marker time, bucket, prefix) from the
-objects table, which holds their files: a producer writes a batch's files
-before its marker.  A batch with a NULL key or a bad number stops the
-stream after the batches before it are loaded.
+"""The landing store as a stream: staging follows the store's present objects.
+
+Objects arrive in any order, and may be uploaded again.  Four stored tables keep what
+has been seen: the uploads, what each committed batch gives for each station hour
+(``contributions``), which days each batch reaches (``loaded``), and staging.  A micro-batch
+recomputes the batches it has objects of, replaces their contributions, and takes the
+winners of the days touched anew.  So a late file reloads its batch, a replaced file leaves
+nothing behind, and a commit that arrives late never displaces a newer one.
+
+All steps give the same result when a micro-batch is repeated after a stop, and ``loaded``
+comes last, so that a repeat still knows the days a batch used to reach.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revcast.functions.batch_keys import with_batch_start
 from revcast.functions.timetext import day_text
 from revcast.operators import batches, models
-from revcast.operators.loading import LoadRejected, prepared_load, typed_rows
-from revcast.plans.staging_store import staging_table, upsert_into
-from revcast.schemas import DAILY_SUMMARY, OBJECTS, STAGING
-from revcast.sources.tables import PartitionedTable
+from revcast.operators.loading import typed_rows
+from revcast.operators.revisions import last_writes
+from revcast.plans.staging_store import day_of_time, staging_table
+from revcast.schemas import DAILY_SUMMARY, KEY, MEASURES, STAGING
+from revcast.sources.landing import parse_csv_objects
+from revcast.sources.stored import LoadRejected, StoredTable
 from revcast.streaming.runner import run_available
 
-COMMIT_ORDER = ("committed_at", "bucket", "prefix")
-
-
-def batch_part(bucket, prefix):
-    """Partition of the objects table holding a batch's objects."""
-    return F.xxhash64(bucket, prefix).cast("string")
-
-
-def _object_part(df: DataFrame):
-    return batch_part(df["bucket"], F.substring_index(df["key"], "/", 1))
-
-
-def objects_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, OBJECTS, _object_part, "batch")
-
-
-def dedup_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, STAGING, lambda df: day_text(df["time"]), "day")
-
-
-def summary_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, DAILY_SUMMARY, lambda df: df["date"].cast("string"), "day")
-
-
-def merge_objects(table: PartitionedTable, batch: DataFrame) -> None:
-    parts = table.parts_in(batch)
-    if parts:
-        merged = table.read_parts(parts).unionByName(batch.select(*OBJECTS.fieldNames())).dropDuplicates(["bucket", "key"])
-        table.overwrite_parts(merged)
-
-
-def new_commits(batch: DataFrame, loaded_log: str, spark: SparkSession) -> list:
-    """Batches committed by markers in ``batch`` and not loaded yet, in commit order."""
-    commits = with_batch_start(batches.commit_markers(batch))
-    commits = commits.where(F.col("batch_start").isNotNull()).dropDuplicates(["bucket", "prefix"])
-    if _exists(spark, loaded_log):
-        commits = commits.join(spark.read.parquet(loaded_log).select("bucket", "prefix"), ["bucket", "prefix"], "left_anti")
-    return commits.orderBy(*COMMIT_ORDER).collect()
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def load_commits(spark: SparkSession, objects: PartitionedTable, staging, commits: list):
-    """Load ``commits`` in order into staging, stopping before the first bad batch.
-
-    Returns the days touched, the commits loaded and the rejection, if any."""
-    if not commits:
-        return [], [], None
-    schema = "bucket string, prefix string, committed_at timestamp_ntz"
-    chosen = spark.createDataFrame([(c.bucket, c.prefix, c.committed_at) for c in commits], schema)
-    parts = sorted({r[0] for r in chosen.select(batch_part(F.col("bucket"), F.col("prefix"))).collect()})
-    rows = batches.batch_csv_rows(objects.read_parts(parts), chosen).join(chosen, ["bucket", "prefix"])
-    per_batch = typed_rows(rows, ("bucket", "prefix")).groupBy("bucket", "prefix").agg(F.max("violation").alias("bad"))
-    bad = per_batch.where("bad").select("bucket", "prefix").collect()
-    rejection, good = None, commits
-    if bad:
-        bad_set = {(r.bucket, r.prefix) for r in bad}
-        first_bad = next(i for i, c in enumerate(commits) if (c.bucket, c.prefix) in bad_set)
-        rejection = LoadRejected(
-            f"batch {commits[first_bad].prefix} of bucket {commits[first_bad].bucket} has a NULL key or a bad number"
-        )
-        good = commits[:first_bad]
-        if not good:
-            return [], [], rejection
-        kept = spark.createDataFrame([(c.bucket, c.prefix, c.committed_at) for c in good], schema)
-        rows = rows.join(kept.select("bucket", "prefix"), ["bucket", "prefix"], "left_semi")
-    winners, _ = prepared_load(rows, (*COMMIT_ORDER, "key", "line_no"))
-    return upsert_into(staging, winners), good, rejection
-
-
-def ingest_stream(objects_stream: DataFrame, stored: DataFrame, root: str, refresh: bool = False):
-    """Run the landing stream into staging under ``root`` (seeded with
-    ``stored`` when first created) and, with ``refresh``, keep the
-    deduplicated table and daily summary of the touched days rebuilt."""
-    spark = objects_stream.sparkSession
-    objects = objects_table(spark, f"{root}/objects")
-    objects.create_if_absent()
-    staging = staging_table(spark, f"{root}/staging")
-    if staging.create_if_absent():
-        staging.replace_all(stored)
-    dedup = dedup_table(spark, f"{root}/deduplicated")
-    summary = summary_table(spark, f"{root}/daily_summary")
-    if refresh:
-        if dedup.create_if_absent():
-            dedup.overwrite_parts(models.deduplicated(staging.rows()))
-        if summary.create_if_absent():
-            summary.overwrite_parts(models.daily_summary(dedup.rows()).select(*DAILY_SUMMARY.fieldNames()))
-    loaded_log = f"{root}/loaded"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_objects(objects, batch.select(*OBJECTS.fieldNames()))
-        commits = new_commits(batch, loaded_log, spark)
-        days, loaded, rejection = load_commits(spark, objects, staging, commits)
-        if refresh and days:
-            fresh = models.deduplicated(staging.read().where(F.col("day").isin(days)).select(*STAGING.fieldNames()))
-            dedup.overwrite_parts(fresh)
-            summary.overwrite_parts(models.daily_summary(dedup.read_parts(days)).select(*DAILY_SUMMARY.fieldNames()))
-        if loaded:
-            log = [(c.bucket, c.prefix, c.committed_at, batch_id) for c in loaded]
-            spark.createDataFrame(log, "bucket string, prefix string, committed_at timestamp_ntz, stream_batch bigint").write.mode(
-                "append"
-            ).parquet(loaded_log)
-        if rejection is not None:
-            raise rejection
-
-    run_available(objects_stream, handle, f"{root}/checkpoint")
-    return staging, dedup, summary
+BATCH = ["bucket", "prefix"]
+#: Later commits win; rows stored before the stream began have no commit and lose to all.
+COMMIT_ORDER = ("committed_at", *BATCH)
+
+UPLOADS = T.StructType(
+    [
+        T.StructField("bucket", T.StringType(), False),
+        T.StructField("key", T.StringType(), False),
+        T.StructField("last_modified", T.TimestampNTZType()),
+        T.StructField("upload_id", T.LongType()),
+        T.StructField("content", T.StringType()),
+    ]
+)
+CONTRIBUTIONS = T.StructType(
+    [
+        *STAGING.fields,
+        *[T.StructField(name, T.StringType()) for name in BATCH],
+        T.StructField("committed_at", T.TimestampNTZType()),
+        T.StructField("late", T.BooleanType()),
+    ]
+)
+LOADED = T.StructType([*[T.StructField(name, T.StringType(), False) for name in BATCH], T.StructField("days", T.ArrayType(T.StringType()))])
+STREAMED_STAGING = T.StructType([*STAGING.fields, T.StructField("late", T.BooleanType())])
+
+
+def newest_uploads(uploads: DataFrame) -> DataFrame:
+    """The newest upload of each object."""
+    rest = ["last_modified", "upload_id", "content"]
+    newest = F.max_by(F.struct(*rest), F.struct("last_modified", "upload_id")).alias("newest")
+    return uploads.groupBy("bucket", "key").agg(newest).select("bucket", "key", *[f"newest.{name}" for name in rest])
+
+
+def committed_rows(objects: DataFrame) -> DataFrame:
+    """The rows of all committed batches, with the commit time, whether their file is
+    ``late`` (newer than the marker), and whether they break the rules of staging."""
+    committed = with_batch_start(batches.commit_markers(objects)).where("batch_start is not null").drop("batch_start")
+    rows = parse_csv_objects(batches.csv_objects(objects), keep=("bucket", "prefix", "key", "last_modified"))
+    rows = rows.join(committed, BATCH).withColumn("late", F.col("last_modified") > F.col("committed_at"))
+    return typed_rows(rows, (*BATCH, "key", "line_no", "committed_at", "late"))
+
+
+class LandingStream:
+    """The tables of one landing stream under ``root``.
+
+    With ``stop_on_bad`` a batch with a missing city or time or a bad number stops the stream
+    after the batches committed before it; otherwise it gives no rows until an upload mends it."""
+
+    def __init__(self, spark: SparkSession, root: str, stored: DataFrame | None = None, refresh: bool = False, stop_on_bad: bool = False):
+        def batch_day(rows: DataFrame):
+            return day_text(F.coalesce(rows["prefix"], F.lit("")) if "prefix" in rows.columns else rows["key"])
+
+        self.root, self.refresh, self.stop_on_bad = root, refresh, stop_on_bad
+        self.uploads = StoredTable(spark, f"{root}/uploads", UPLOADS, batch_day)
+        self.contributions = StoredTable(spark, f"{root}/contributions", CONTRIBUTIONS, day_of_time)
+        self.loaded = StoredTable(spark, f"{root}/loaded", LOADED, batch_day)
+        self.staging = staging_table(spark, f"{root}/staging", STREAMED_STAGING)
+        self.deduplicated = StoredTable(spark, f"{root}/deduplicated", STAGING, day_of_time, KEY)
+        self.summary = StoredTable(spark, f"{root}/daily_summary", DAILY_SUMMARY, lambda rows: rows["date"].cast("string"))
+        self.uploads.create_if_absent()
+        self.loaded.create_if_absent()
+        if stored is None:
+            self.contributions.create_if_absent()
+            self.staging.create_if_absent()
+        else:
+            late = stored.withColumn("late", F.lit(False))
+            others = {name: F.lit(None) for name in (*BATCH, "committed_at")}
+            self.contributions.create_if_absent(lambda: late.withColumns(others))
+            self.staging.create_if_absent(lambda: late)
+        if refresh:
+            self.deduplicated.create_if_absent(lambda: models.deduplicated(self.staging.rows()))
+            self.summary.create_if_absent(lambda: models.daily_summary(self.deduplicated.rows()))
+
+    def apply(self, arrived: DataFrame) -> None:
+        """Bring all tables up to date with the objects that ``arrived``."""
+        new, parts = self.uploads.append(batches.batch_objects(arrived))
+        touched = batches.distinct_batches(new)
+        objects = batches.batch_objects(self.uploads.rows(parts)).join(touched, BATCH, "left_semi")
+        rows = committed_rows(newest_uploads(objects)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            bad = rows.where("violation").select(*COMMIT_ORDER).distinct()
+            good, stopped_at = rows.join(bad, BATCH, "left_anti"), None
+            if self.stop_on_bad and (stopped_at := bad.orderBy(*COMMIT_ORDER).first()):
+                earlier = F.struct(*COMMIT_ORDER) < F.struct(*[F.lit(value).alias(name) for name, value in stopped_at.asDict().items()])
+                good = good.where(earlier)
+            winners = last_writes(good, (*MEASURES, "committed_at", "late"), (*BATCH, *KEY), ("key", "line_no"))
+            self._store(winners, touched, parts)
+        finally:
+            rows.unpersist()
+        if stopped_at:
+            raise LoadRejected(f"batch {stopped_at.prefix} of bucket {stopped_at.bucket} has a row without city or time or a bad number")
+
+    def _store(self, winners: DataFrame, touched: DataFrame, parts: list[str]) -> None:
+        reached = winners.groupBy(*BATCH).agg(F.collect_set(day_text("time")).alias("days"))
+        before = self.loaded.rows(parts)
+        days = before.join(touched, BATCH, "left_semi").union(reached).select(F.explode("days")).distinct()
+        days = [f"p{row[0]}" for row in days.collect()]
+        if days:
+            others = self.contributions.rows(days).join(touched, BATCH, "left_anti")
+            self.contributions.replace(others.unionByName(winners), days)
+            self.staging.replace(last_writes(self.contributions.rows(days), (*MEASURES, "late"), order=COMMIT_ORDER), days)
+            if self.refresh:
+                self.deduplicated.replace(models.deduplicated(self.staging.rows(days)), days)
+                self.summary.replace(models.daily_summary(self.deduplicated.rows(days)), days)
+        self.loaded.replace(before.join(touched, BATCH, "left_anti").unionByName(reached), parts)
+
+    def run(self, objects: DataFrame) -> None:
+        """Apply all objects that the stream ``objects`` holds now; a later call goes on from there."""
+        run_available(objects, lambda batch, batch_id: self.apply(batch), f"{self.root}/checkpoint")

@@ -10,13 +10,14 @@ as they were; a later success replaces the item's rows, even with none.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revcast.functions.timetext import iso_date
 from revcast.operators import responses as resp
-from revcast.sources.tables import PartitionedTable
+from revcast.sources.stored import StoredTable
 from revcast.streaming.runner import run_available
 
 ITEM = ("interval_start", "location_id")
@@ -49,30 +50,38 @@ def _day(df: DataFrame):
     return iso_date(df["interval_start"])
 
 
-def current_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, CURRENT, _day, "day")
+def current_table(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, path, CURRENT, _day, ITEM)
 
 
-def rows_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, ROWS, _day, "day")
+def rows_table(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, path, ROWS, _day, (*ITEM, "line_no"))
 
 
-def merge_responses(current: PartitionedTable, rows: PartitionedTable, batch: DataFrame) -> None:
-    ok = batch.where(resp.succeeded())
-    candidates = resp.current_response(ok, ("fetched_at", "response_id"), keys=ITEM)
-    days = current.parts_in(candidates)
-    if not days:
-        return
-    winners = resp.current_response(current.read_parts(days).unionByName(candidates), ("fetched_at", "response_id"), keys=ITEM)
-    ids = winners.select(*ITEM, "response_id")
-    fresh = resp.flatten(ok.join(ids, [*ITEM, "response_id"], "left_semi"), (*ITEM, "city", "response_id"))
-    fresh = fresh.select(*ITEM, "city", (F.col("position") + 1).cast("int").alias("line_no"), *resp.ARRAYS, "response_id")
-    kept = rows.read_parts(days).join(ids, [*ITEM, "response_id"], "left_semi")
-    rows.overwrite_parts(kept.unionByName(fresh))
-    current.overwrite_parts(winners)
+def merge_responses(current: StoredTable, rows: StoredTable, batch: DataFrame) -> None:
+    """Bring both tables up to date with the responses of a micro-batch.
 
+    Items whose newest success is in ``batch`` get its rows, none if it has none, in place
+    of what they had; so a repeated micro-batch changes nothing."""
+    order = ("fetched_at", "response_id")
+    newest = resp.current_response(batch.where(resp.succeeded()), (*order, "city", "body"), keys=ITEM)
+    newest = newest.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        days = current.parts_in(newest)
+        if not days:
+            return
+        winners = resp.current_response(current.rows(days).unionByName(newest.select(*ITEM, *order)), order, keys=ITEM)
+        fresh = newest.join(winners.select(*ITEM, "response_id"), [*ITEM, "response_id"], "left_semi")
+        fresh_rows = resp.flatten(fresh, (*ITEM, "city", "response_id"))
+        fresh_rows = fresh_rows.withColumn("line_no", (F.col("position") + 1).cast("int")).select(*ROWS.fieldNames())
+        kept = rows.rows(days).join(fresh.select(*ITEM), list(ITEM), "left_anti").select(*ROWS.fieldNames())
+        rows.replace(kept.unionByName(fresh_rows), days)
+        current.replace(winners, days)
+    finally:
+        newest.unpersist()
 
-def flatten_stream(responses: DataFrame, root: str) -> PartitionedTable:
+
+def flatten_stream(responses: DataFrame, root: str) -> StoredTable:
     spark = responses.sparkSession
     current = current_table(spark, f"{root}/current")
     rows = rows_table(spark, f"{root}/rows")

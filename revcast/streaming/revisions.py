@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revcast.functions.timetext import day_text
 from revcast.operators import models
 from revcast.operators.revisions import APPLY_ORDER, last_writes
+from revcast.plans.staging_store import day_of_time
 from revcast.schemas import DAILY_SUMMARY, KEY
-from revcast.sources.tables import PartitionedTable
+from revcast.sources.stored import StoredTable
 from revcast.streaming.runner import run_available
 
 
@@ -39,32 +39,32 @@ WINNERS = T.StructType(
 )
 
 
-def winners_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, WINNERS, lambda df: day_text(df["time"]), "day")
+def winners_table(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, path, WINNERS, day_of_time, KEY)
 
 
-def daily_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, DAILY_SUMMARY, lambda df: df["date"].cast("string"), "day")
+def daily_table(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, path, DAILY_SUMMARY, lambda df: df["date"].cast("string"))
 
 
-def merge_winners(table: PartitionedTable, batch: DataFrame) -> list[str]:
+def merge_winners(table: StoredTable, batch: DataFrame) -> list[str]:
     """Merge a micro-batch of readings into the winners table; return the days touched."""
     incoming = last_writes(batch, values=WINNER_VALUES)
     days = table.parts_in(incoming)
     if days:
-        merged = last_writes(table.read_parts(days).unionByName(incoming), values=WINNER_VALUES)
-        table.overwrite_parts(merged)
+        merged = last_writes(table.rows(days).unionByName(incoming), values=WINNER_VALUES)
+        table.replace(merged, days)
     return days
 
 
-def refresh_daily(daily: PartitionedTable, winners: PartitionedTable, days: list[str]) -> None:
+def refresh_daily(daily: StoredTable, winners: StoredTable, days: list[str]) -> None:
     """Recompute the summary of ``days`` from their winners and replace those days."""
     if days:
-        summary = models.daily_summary(winners.read_parts(days))
-        daily.overwrite_parts(summary.select(*[f.name for f in DAILY_SUMMARY.fields]))
+        summary = models.daily_summary(winners.rows(days))
+        daily.replace(summary, days)
 
 
-def keep_last_writes(readings: DataFrame, root: str, daily: bool = False) -> tuple[PartitionedTable, PartitionedTable | None]:
+def keep_last_writes(readings: DataFrame, root: str, daily: bool = False) -> tuple[StoredTable, StoredTable | None]:
     """Run the readings stream into the winners table under ``root`` (and
     the daily summary, when asked) until its input is consumed."""
     spark = readings.sparkSession

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("locations", "forecast_responses", "landing_files", "readings", "staging_snapshot")
+TABLES = ("locations", "forecast_responses", "landing_files", "landing_uploads", "readings", "staging_snapshot")
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
