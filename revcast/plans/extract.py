@@ -3,6 +3,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +13,15 @@ from pyspark.sql import functions as F
 
 from revcast.functions.batch_keys import data_key, marker_key
 from revcast.functions.timetext import compact_stamp, iso_date, schedule_window, schedule_window_end
-from revcast.operators import extraction, quality, responses as resp
+from revcast.operators import batches, extraction, quality, responses as resp
+from revcast.operators.loading import typed_rows
+from revcast.operators.revisions import last_writes
+from revcast.plans.staging import rebuild_models_from
+from revcast.plans.staging_store import staging_table, upsert_into
+from revcast.schemas import MEASURES
 from revcast.sources.archive import append_to_archive, read_archive
-from revcast.sources.objects import write_csv_objects, write_empty_objects
-from revcast.sources.tables import new_workspace, read_table
+from revcast.sources.landing_store import LandingStore, utc_now
+from revcast.sources.tables import cut_lineage, new_workspace, read_table
 
 # Bucket that extraction lands its batches in, under the landing root.
 LANDING_BUCKET = "forecasts"
@@ -241,58 +249,48 @@ FROM (
 
 
 def response_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Judge every response; store good ones in a clean set and the rest in a
+    """Judge every response; store good ones whole in a clean set and the rest in a
     quarantine with their reason; return both sets' verdicts read back."""
-    responses = _responses(spark, tables_dir)
-    verdicts = resp.quarantine_reasons(responses)
-    judged = responses.join(verdicts.select("response_id", "reason", "rows"), "response_id")
-    root = new_workspace(spark, "response_quarantine")
-    judged.where("reason = 'ok'").write.mode("errorifexists").parquet(f"{root}/clean")
-    judged.where("reason <> 'ok'").write.mode("errorifexists").parquet(f"{root}/quarantine")
-    stored = spark.read.parquet(f"{root}/clean").unionByName(spark.read.parquet(f"{root}/quarantine"))
-    return stored.select("response_id", "location_id", "interval_start", "reason", "rows")
+    judged = resp.quarantine_reasons(_responses(spark, tables_dir), keep=("city", "interval_end", "fetched_at", "http_status", "body"))
+    sets = f"{new_workspace(spark, 'response_quarantine')}/sets"
+    judged.withColumn("set", F.when(F.col("reason") == "ok", "clean").otherwise("quarantine")).write.partitionBy("set").parquet(sets)
+    return spark.read.schema(judged.schema).parquet(sets).select("response_id", "location_id", "interval_start", "reason", "rows")
 
 
 @dataclass
 class ExtractionRun:
-    """Where one extraction run stored its outputs."""
+    """Where one extraction run stored its outputs: ``landing_root`` holds this run's files
+    alone, ``store`` lists the present objects of all runs."""
 
     archive: str
     landing_root: str
-    bucket: str
-    files: str
+    store: LandingStore
+    files: DataFrame
     manifest: str
 
-    @property
-    def bucket_root(self) -> str:
-        return f"{self.landing_root}/{self.bucket}"
+
+def land(spark: SparkSession, responses: DataFrame, root: str, bucket: str, archive: str) -> ExtractionRun:
+    """Land the rows of archived ``responses``, one CSV per station under ``<prefix>/<city>.csv``,
+    and commit the batches whose stations all succeeded: their marker and a manifest row
+    ``(prefix, committed_at)`` come after all files.  Batches landed before are written anew."""
+    prefixes = extraction.interval_prefixes(responses)
+    rows = resp.landed_rows(responses).join(prefixes, "interval_start")
+    rows = rows.withColumn("key", data_key(F.col("prefix"), F.col("city")))
+    intervals = cut_lineage(resp.interval_status(responses).select("interval_start", "committed").join(prefixes, "interval_start"))
+    store = LandingStore(spark, f"{root}/landing", bucket)
+    folder, files = store.rewrite(rows, intervals)
+    manifest = f"{root}/manifest"
+    intervals.where("committed").select(F.lit(bucket).alias("bucket"), "prefix", "interval_start", utc_now().alias("committed_at")).write.mode("append").json(manifest)
+    return ExtractionRun(archive, f"{store.root}/{folder}", store, files, manifest)
 
 
 def extract(spark: SparkSession, responses: DataFrame, root: str, bucket: str = LANDING_BUCKET) -> ExtractionRun:
-    """Archive the responses, land each interval's batch and commit the batches
-    whose stations all succeeded.
-
-    1. Append every response to the archive; all later steps read the archive.
-    2. Write one CSV per station with rows under ``<prefix>/<city>.csv``.
-    3. Only after every file is written, create ``<prefix>/.success`` for the
-       committed intervals and append a manifest row ``(prefix, committed_at)``.
-    ``root`` must be a new folder: a batch is never rewritten in place, so no
-    marker can outlive the files it committed."""
-    run = ExtractionRun(f"{root}/archive", f"{root}/landing", bucket, f"{root}/files", f"{root}/manifest")
-    append_to_archive(responses, run.archive)
-    archive = read_archive(spark, run.archive)
-    prefixes = extraction.interval_prefixes(archive)
-    rows = resp.landed_rows(archive).join(prefixes, "interval_start")
-    rows = rows.withColumn("key", data_key(F.col("prefix"), F.col("city")))
-    written = write_csv_objects(rows, run.bucket_root, ("interval_start", "location_id"))
-    written.write.mode("errorifexists").parquet(run.files)
-    committed = resp.interval_status(archive).where("committed").join(prefixes, "interval_start")
-    markers = committed.select(marker_key(F.col("prefix")).alias("key"))
-    write_empty_objects(markers, run.bucket_root).write.format("noop").mode("overwrite").save()
-    committed.select(
-        F.lit(bucket).alias("bucket"), "prefix", "interval_start", F.expr("convert_timezone(current_timezone(), 'UTC', localtimestamp())").alias("committed_at")
-    ).write.mode("append").json(run.manifest)
-    return run
+    """Append every response to the archive under ``root``, then land from the archive.
+
+    A later run into the same ``root`` lands all archived intervals anew."""
+    archive = f"{root}/archive"
+    append_to_archive(responses, archive)
+    return land(spark, read_archive(spark, archive), root, bucket, archive)
 
 
 EXTRACT_BATCH_SQL = f"""
@@ -335,7 +333,7 @@ FROM r GROUP BY ALL
 def csv_landing_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every station's rows as one CSV per interval; one row per file written."""
     run = extract(spark, _responses(spark, tables_dir), new_workspace(spark, "csv_landing_sink"))
-    return spark.read.parquet(run.files).select("interval_start", "location_id", "key", "rows")
+    return run.files.select("interval_start", "location_id", "key", "rows")
 
 
 BATCH_COMMIT_SQL = f"""
@@ -390,3 +388,72 @@ def fetch_interval(spark: SparkSession, stations: DataFrame, interval_start: str
     requests = extraction.request_params(items).join(items.select("location_id", "interval_start", "city", "interval_end"),
                                                      ["location_id", "interval_start"])
     return fetch_forecasts(requests, url, transport=transport, concurrency=concurrency, strict=strict)
+
+
+def fetch_and_land(spark: SparkSession, requests: DataFrame, ask: Callable[[DataFrame, int], DataFrame], root: str,
+                   bucket: str = LANDING_BUCKET, most_requests: int | None = None) -> DataFrame:
+    """Fetch forecasts, archive every answer, and land and commit the batches, in one flow.
+
+    ``requests`` has a row for each station and interval (location_id, interval_start and what
+    ``ask`` needs).  ``ask(pending, n)`` sends the nth request of every pending row and returns the
+    answers (the columns of the archive but ``stamp``).  Failed ones are asked for again, until they
+    succeed, no answer comes, or ``most_requests`` have been sent.  All later steps read the archive.
+
+    Returns for every request its number of answered ``requests``, the successful ``response_id``
+    (or null), that answer's ``rows``, and whether the interval's batch was ``committed``."""
+    archive, run = f"{root}/archive", f"run-{uuid.uuid4().hex}"
+    pending, n = requests, 1
+    while True:
+        archived = f"{archive}/run={run}/request={n}"
+        append_to_archive(ask(pending, n), archived)
+        failed = read_archive(spark, archived).where(~resp.succeeded()).select(*resp.WORK_ITEM).distinct()
+        if n == most_requests or failed.isEmpty():
+            break
+        pending, n = requests.join(failed, list(resp.WORK_ITEM), "left_semi"), n + 1
+    answers = read_archive(spark, f"{archive}/run={run}")
+    landed = land(spark, answers, root, bucket, archive)
+    success = F.when(resp.succeeded(), F.col("response_id"))
+    asked = answers.select(*resp.WORK_ITEM, success.alias("response_id")).groupBy(*resp.WORK_ITEM)
+    asked = asked.agg(F.count("*").alias("requests"), F.max("response_id").alias("response_id"))
+    found = requests.select(*resp.WORK_ITEM).join(asked, list(resp.WORK_ITEM), "left")
+    found = found.join(landed.files.select(*resp.WORK_ITEM, "rows"), list(resp.WORK_ITEM), "left").fillna(0, ["requests", "rows"])
+    whole = found.groupBy("interval_start").agg(F.every(F.col("response_id").isNotNull()).alias("committed"))
+    return found.join(whole, "interval_start").select("interval_start", "location_id", "requests", "response_id", "rows", "committed")
+
+
+FORECASTS_TO_DAILY_SUMMARY_SQL = f"""
+WITH e AS (SELECT * FROM ({EXTRACT_BATCH_SQL}) WHERE committed),
+landed AS (SELECT * FROM e WHERE NOT EXISTS (
+  SELECT 1 FROM e o WHERE o.interval_start = e.interval_start AND o.city = e.city AND o.location_id > e.location_id)),
+bad AS (SELECT DISTINCT interval_start FROM landed WHERE coalesce(time, '') = '' OR coalesce(city, '') = ''),
+staging AS (
+  SELECT time, city, temperature_2m::FLOAT AS t, relativehumidity_2m::FLOAT AS h FROM landed
+  WHERE interval_start NOT IN (SELECT interval_start FROM bad)
+  QUALIFY row_number() OVER (PARTITION BY time, city ORDER BY interval_start DESC, line_no DESC) = 1)
+SELECT CAST(substr(time, 1, 10) AS DATE) AS date, city, avg(t) AS avg_temperature, min(t) AS min_temperature, max(t) AS max_temperature,
+  avg(h) AS avg_humidity
+FROM staging GROUP BY 1, 2
+"""
+
+
+def summarise_forecasts(spark: SparkSession, responses: DataFrame, root: str) -> DataFrame:
+    """The whole way from fetched responses to the daily summary, over the stores under ``root``.
+
+    Lands and commits the batches, loads the committed ones from their files into staging in the order
+    of their start, and rebuilds the models.  A batch with a row without time or city isn't loaded.  The
+    same responses given again change nothing."""
+    objects = extract(spark, responses, root).store.objects()
+    chosen = batches.committed_batches(objects)
+    rows = batches.batch_csv_rows(objects, chosen).join(chosen, ["bucket", "prefix"])
+    typed = cut_lineage(typed_rows(rows, ("prefix", "batch_start", "line_no")))
+    bad = typed.where("time is null or city is null").select("prefix").distinct()
+    table = staging_table(spark, f"{root}/staging")
+    table.create_if_absent()
+    upsert_into(table, last_writes(typed.join(bad, "prefix", "left_anti"), MEASURES, order=("batch_start", "line_no")))
+    names = f"forecasts_{hashlib.sha256(root.encode()).hexdigest()[:12]}_"
+    return rebuild_models_from(spark, table.rows(), f"{root}/models", prefix=names)[1]
+
+
+def forecasts_to_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily summary of all archived forecasts, through the landing store and staging."""
+    return summarise_forecasts(spark, _responses(spark, tables_dir), new_workspace(spark, "forecasts_to_daily_summary"))

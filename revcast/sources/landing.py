@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revcast.schemas import CSV_COLUMNS, OBJECTS
+from revcast.sources.files import SharedFiles, open_address
+from revcast.sources.tables import cut_lineage
 
 # A comma outside double quotes: followed by an even number of quotes.
 _FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -70,40 +72,67 @@ def parse_csv_objects(objects: DataFrame, columns=CSV_COLUMNS, keep=("bucket", "
     return fields.select(*keep, (F.col("_i") + 1).cast("int").alias("line_no"), *values)
 
 
+#: Characters of object text that a task holds at once while it reads objects.
+READ_CHARACTERS = 1 << 23
+
+
+def list_objects(spark: SparkSession, root: str) -> DataFrame:
+    """bucket, key, path (below ``root``), last_modified and size of every file under ``root``.
+
+    Each top-level folder is a bucket.  Its folders are listed in parallel, through
+    ``pyarrow.fs``, which sees the empty markers that Spark's file sources skip."""
+    files = SharedFiles(spark, root)
+    address = files.uri()
+    listed = "bucket string, key string, path string, last_modified timestamp_ntz, size long, is_folder boolean"
+
+    def listing(recursive: bool):
+        def list_below(batches):
+            import pandas as pd
+            import pyarrow.fs as pafs
+
+            fs, base = open_address(address)
+            for batch in batches:
+                for bucket, path in zip(batch["bucket"], batch["path"], strict=True):
+                    found = fs.get_file_info(pafs.FileSelector(f"{base}/{path}", recursive=recursive))
+                    rows = [(bucket, i.path[len(base) + 1 :], i.mtime, i.size or 0, i.type == pafs.FileType.Directory) for i in found]
+                    frame = pd.DataFrame(rows, columns=["bucket", "path", "last_modified", "size", "is_folder"])
+                    frame["last_modified"] = pd.to_datetime(frame["last_modified"], utc=True).dt.tz_localize(None)
+                    frame["key"] = frame["path"].str.slice(len(bucket) + 1).astype(object)
+                    yield frame
+
+        return list_below
+
+    buckets = [(name, name) for name in files.names(folders_only=True)]
+    top = cut_lineage(spark.createDataFrame(buckets, "bucket string, path string").mapInPandas(listing(recursive=False), listed))
+    below = top.where("is_folder").select("bucket", "path").repartition("path").mapInPandas(listing(recursive=True), listed)
+    return top.unionByName(below).where("not is_folder").drop("is_folder")
+
+
+def with_contents(listed: DataFrame, root: str) -> DataFrame:
+    """The listed objects (with their ``path`` below ``root``) and their text."""
+    address = SharedFiles(listed.sparkSession, root).uri()
+
+    def read(batches):
+        fs, base = open_address(address)
+        for batch in batches:
+            start, texts, held = 0, [], 0
+            for path in batch["path"]:
+                with fs.open_input_stream(f"{base}/{path}") as file:
+                    texts.append(file.read().decode("utf-8"))
+                held += len(texts[-1])
+                if held > READ_CHARACTERS:
+                    yield batch.iloc[start : start + len(texts)].drop(columns="path").assign(content=texts)
+                    start, texts, held = start + len(texts), [], 0
+            yield batch.iloc[start:].drop(columns="path").assign(content=texts)
+
+    columns = ["bucket", "key", "path", "last_modified", "size"]
+    return listed.select(*columns).repartition("path").mapInPandas(read, OBJECTS)
+
+
 def read_object_folders(spark: SparkSession, root: str) -> DataFrame:
-    """Read a folder tree as an object store: each top-level folder is a
-    bucket and each file below it an object whose key is its relative path.
-
-    Listing runs on the executors (one task per bucket) through
-    ``pyarrow.fs``, which sees empty marker files that Spark's file sources
-    skip.  Objects are small text files (CSV and markers)."""
-    import pyarrow.fs as pafs
-
-    fs, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
-    buckets = [i.base_name for i in fs.get_file_info(pafs.FileSelector(base)) if i.type == pafs.FileType.Directory]
-    if not buckets:
-        return spark.createDataFrame([], OBJECTS)
-    requests = spark.createDataFrame([(b,) for b in buckets], "bucket string").repartition(len(buckets))
-    root_uri = root
-
-    def list_bucket(batches):
-        import pandas as pd
-        import pyarrow.fs as pafs2
-
-        fs2, base2 = pafs2.FileSystem.from_uri(root_uri) if "://" in root_uri else (pafs2.LocalFileSystem(), root_uri)
-        for pdf in batches:
-            rows = []
-            for bucket in pdf["bucket"]:
-                top = f"{base2.rstrip('/')}/{bucket}"
-                for info in fs2.get_file_info(pafs2.FileSelector(top, recursive=True)):
-                    if info.type != pafs2.FileType.File:
-                        continue
-                    with fs2.open_input_stream(info.path) as f:
-                        content = f.read().decode("utf-8")
-                    rows.append((bucket, info.path[len(top) + 1 :], pd.Timestamp(info.mtime).tz_localize(None) if info.mtime else None, info.size, content))
-            yield pd.DataFrame(rows, columns=["bucket", "key", "last_modified", "size", "content"])
-
-    return requests.mapInPandas(list_bucket, OBJECTS)
+    """A folder tree as an object store: each top-level folder is a bucket, and
+    each file below it an object whose key is its path there."""
+    return with_contents(list_objects(spark, root), root)
 
 
 def inventory(objects: DataFrame, prefix: str = "") -> DataFrame:

@@ -14,14 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revcast.schemas import CSV_COLUMNS
-
-
-def _filesystem(root: str):
-    import pyarrow.fs as pafs
-
-    if "://" in root:
-        return pafs.FileSystem.from_uri(root)
-    return pafs.LocalFileSystem(), root
+from revcast.sources.files import SharedFiles, open_address
 
 
 def _write_bytes(fs, path: str, data: bytes) -> None:
@@ -53,24 +46,28 @@ def csv_objects_text(rows: DataFrame, group_keys: tuple[str, ...], order: str =
     return grouped.select(
         *group_keys, "key", F.size("_lines").cast("bigint").alias("rows"),
         F.concat(F.lit(header + "\r\n"), body, F.lit("\r\n")).alias("content"),
-    )
+    ).withColumn("size", F.octet_length("content").cast("long"))
 
 
-def write_csv_objects(rows: DataFrame, root: str, group_keys: tuple[str, ...], order: str = "line_no") -> DataFrame:
+def write_csv_objects(rows: DataFrame, root: str, group_keys: tuple[str, ...], order: str = "line_no", station: str = "location_id") -> DataFrame:
     """Write one CSV object per group of ``rows`` at ``<root>/<key>``.
 
     ``rows`` carries a ``key`` column (equal within a group) and the landed
-    columns.  Returns one row per object: the group keys, ``key`` and the
-    number of data rows."""
-    texts = csv_objects_text(rows, group_keys, order)
+    columns.  Where several groups share a key, that of the greatest ``station``
+    is written.  Returns one row per group: the group keys, ``key``, the
+    number of data rows, the size in bytes and whether it was ``written``."""
+    shared = rows.groupBy("key").agg(F.min(station).alias("_first"), F.max(station).alias("_kept")).where("_first != _kept")
+    texts = csv_objects_text(rows, group_keys, order).join(shared.select("key", "_kept"), "key", "left")
+    texts = texts.withColumn("written", F.coalesce(F.col("_kept") == F.col(station), F.lit(True))).drop("_kept")
     out_schema = T.StructType([f for f in texts.schema.fields if f.name != "content"])
-    root_uri = root.rstrip("/")
+    address = SharedFiles(rows.sparkSession, root).uri()
 
     def write_part(batches):
-        fs, base = _filesystem(root_uri)
+        fs, base = open_address(address)
         for pdf in batches:
-            for key, content in zip(pdf["key"], pdf["content"]):
-                _write_bytes(fs, f"{base}/{key}", content.encode("utf-8"))
+            for key, content, written in zip(pdf["key"], pdf["content"], pdf["written"]):
+                if written:
+                    _write_bytes(fs, f"{base}/{key}", content.encode("utf-8"))
             yield pdf.drop(columns=["content"])
 
     return texts.mapInPandas(write_part, out_schema)
@@ -78,10 +75,10 @@ def write_csv_objects(rows: DataFrame, root: str, group_keys: tuple[str, ...], o
 
 def write_empty_objects(keys: DataFrame, root: str) -> DataFrame:
     """Create an empty object at ``<root>/<key>`` for every row's ``key``; returns the keys."""
-    root_uri = root.rstrip("/")
+    address = SharedFiles(keys.sparkSession, root).uri()
 
     def write_part(batches):
-        fs, base = _filesystem(root_uri)
+        fs, base = open_address(address)
         for pdf in batches:
             for key in pdf["key"]:
                 _write_bytes(fs, f"{base}/{key}", b"")

@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revcast.sources.files import SharedFiles
+
 PART, WRITE = "_part", "_write"
 
 
@@ -31,39 +33,6 @@ class LoadRejected(ValueError):
     """Rows that break a table's rules; the table stays as it was."""
 
 
-class SharedFiles:
-    """Small files and folder listings through Spark's own file systems."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.jvm = spark.sparkContext._jvm
-        self.folder = self.jvm.org.apache.hadoop.fs.Path(folder)
-        self.system = self.folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _path(self, name: str):
-        return self.jvm.org.apache.hadoop.fs.Path(self.folder, name)
-
-    def names(self) -> list[str]:
-        if not self.system.exists(self.folder):
-            return []
-        return [status.getPath().getName() for status in self.system.listStatus(self.folder)]
-
-    def read(self, name: str) -> str:
-        stream = self.system.open(self._path(name))
-        try:
-            return self.jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-
-    def add(self, name: str, text: str) -> None:
-        """The file appears under its name only when it is complete."""
-        unfinished = self._path(f".{name}.{uuid.uuid4().hex}")
-        stream = self.system.create(unfinished, False)
-        stream.write(bytearray(text.encode("utf-8")))
-        stream.close()
-        if self.system.exists(self._path(name)) or not self.system.rename(unfinished, self._path(name)):
-            raise RuntimeError(f"another job has written {name} of {self.folder}")
-
-
 class StoredTable:
     """A table with declared rules, partitioned by a text that depends on each row's key.
 

@@ -7,11 +7,12 @@ Tables that jobs write live under the cluster's shared checkpoint folder
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revcast.sources.files import SharedFiles
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -26,7 +27,7 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str, max_files
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = f"{base}/{name}.parquet"
-    if os.path.isdir(path) or "://" in base:
+    if SharedFiles(spark, path).is_folder():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 
