@@ -93,6 +93,12 @@ def epoch_seconds(ts) -> Column:
     return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
 
 
+def epoch_seconds_up(ts) -> Column:
+    """Like ``epoch_seconds``, with a started second counted in full."""
+    ts = _col(ts)
+    return epoch_seconds(ts) + (F.extract(F.lit("SECOND"), ts) > F.second(ts)).cast("long")
+
+
 def from_epoch_seconds(seconds, fraction=None) -> Column:
     """The zone-less timestamp ``seconds`` whole seconds (plus a decimal
     ``fraction`` of a second, if given) after 1970-01-01 00:00.
@@ -140,9 +146,7 @@ LOAD_OFFSET_SECONDS = 30 * 60
 
 def first_load_from(ts) -> Column:
     """The number of the first hourly load at or after ``ts``, counted from 1970-01-01 00:30."""
-    ts = _col(ts)
-    fraction = F.extract(F.lit("SECOND"), ts) > F.second(ts)
-    return F.ceil((epoch_seconds(ts) + fraction.cast("long") - LOAD_OFFSET_SECONDS) / LOAD_SECONDS)
+    return F.ceil((epoch_seconds_up(ts) - LOAD_OFFSET_SECONDS) / LOAD_SECONDS)
 
 
 def load_start(number) -> Column:

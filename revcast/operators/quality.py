@@ -60,31 +60,26 @@ def spelling_conflicts(staging: DataFrame) -> DataFrame:
     )
 
 
+def held_hours(staging: DataFrame) -> DataFrame:
+    """city and hour (as epoch seconds) of every station hour held, in either spelling."""
+    hours = staging.select("city", hour_of(F.col("time"), strict=False).alias("_ts")).where("_ts is not null")
+    return hours.select("city", epoch_seconds("_ts").alias("h")).distinct()
+
+
 def coverage_runs(staging: DataFrame) -> DataFrame:
     """Maximal runs of consecutive hours per city.
 
-    Run starts (hours whose predecessor is absent) and ends (hours whose
-    successor is absent) come from anti joins on (city, hour), which spread
-    evenly.  Only the starts and ends are then numbered per city to pair the
-    k-th start with the k-th end; a city has at most as many runs as hours in
-    the span, so those windows stay small however busy the station is."""
-    hours = (
-        staging.select("city", hour_of(F.col("time"), strict=False).alias("_ts"))
-        .where(F.col("_ts").isNotNull())
-        .select("city", epoch_seconds(F.col("_ts")).alias("h"))
-        .distinct()
-    )
-    after = hours.select("city", (F.col("h") + 3600).alias("h"))
-    before = hours.select("city", (F.col("h") - 3600).alias("h"))
-    starts = hours.join(after, ["city", "h"], "left_anti")
-    ends = hours.join(before, ["city", "h"], "left_anti")
-    w = Window.partitionBy("city").orderBy("h")
-    starts = starts.select("city", F.col("h").alias("_start"), F.row_number().over(w).alias("_k"))
-    ends = ends.select("city", F.col("h").alias("_end"), F.row_number().over(w).alias("_k"))
-    runs = starts.join(ends, ["city", "_k"])
-    return runs.select(
-        "city",
-        from_epoch_seconds(F.col("_start")).alias("run_start"),
-        from_epoch_seconds(F.col("_end")).alias("run_end"),
-        ((F.col("_end") - F.col("_start")) / 3600 + 1).cast("bigint").alias("hours"),
-    )
+    Within a run, an hour and its number among the city's hours grow alike.  A city has
+    at most as many hours as the time span, however busy the station is."""
+    number = F.row_number().over(Window.partitionBy("city").orderBy("h"))
+    runs = held_hours(staging).withColumn("_run", F.col("h") - 3600 * number).groupBy("city", "_run")
+    runs = runs.agg(F.min("h").alias("_start"), F.max("h").alias("_end"), F.count("*").alias("hours"))
+    return runs.select("city", from_epoch_seconds("_start").alias("run_start"), from_epoch_seconds("_end").alias("run_end"), "hours")
+
+
+def missing_hours(staging: DataFrame) -> DataFrame:
+    """city and hour (as epoch seconds) of the whole hours between a city's first and last that aren't held."""
+    hours = held_hours(staging).where("h % 3600 = 0")
+    following = F.lead("h").over(Window.partitionBy("city").orderBy("h"))
+    gaps = hours.withColumn("_next", following).where("_next > h + 3600")
+    return gaps.select("city", F.explode(F.sequence(F.col("h") + 3600, F.col("_next") - 3600, F.lit(3600).cast("long"))).alias("h"))

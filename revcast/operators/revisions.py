@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revcast.schemas import KEY
+from revcast.functions.timetext import day_of, epoch_seconds, epoch_seconds_up, hour_of
+from revcast.schemas import KEY, MEASURES
 
 APPLY_ORDER = ("load_id", "file_key", "line_no")
 
@@ -91,3 +92,77 @@ def out_of_order_loads(rows: DataFrame) -> DataFrame:
         F.coalesce(F.col("batch_start") < F.col("newest_before"), F.lit(False)).alias("stale"),
         "hours",
     )
+
+
+def write_of_each_load(rows: DataFrame, values=MEASURES) -> DataFrame:
+    """What each load wrote: its last reading of every (time, city)."""
+    return last_writes(rows, values, ("load_id", *KEY), ("file_key", "line_no"))
+
+
+def summary_as_of_each_load(rows: DataFrame) -> DataFrame:
+    """The daily summary of a day and city as it stood after every load that touched it.
+
+    A written value stands for the loads from its own up to that which replaces it, so it is copied to
+    those of the day's loads; a day has few hours, so the copies stay in proportion to the readings."""
+    writes = write_of_each_load(rows)
+    replaced = F.lead("load_id").over(Window.partitionBy(*KEY).orderBy("load_id"))
+    writes = writes.withColumn("date", day_of("time")).withColumn("replaced", replaced)
+    loads = writes.groupBy("date", "city").agg(F.collect_set("load_id").alias("loads"))
+    standing = F.filter("loads", lambda load: (load >= F.col("load_id")) & (F.col("replaced").isNull() | (load < F.col("replaced"))))
+    held = writes.join(loads, ["date", "city"]).select(F.explode(standing).alias("load_id"), "date", "city", *MEASURES)
+    return held.groupBy("load_id", "date", "city").agg(
+        F.avg("temperature_2m").alias("avg_temperature"), F.min("temperature_2m").alias("min_temperature"),
+        F.max("temperature_2m").alias("max_temperature"), F.avg("relativehumidity_2m").alias("avg_humidity"),
+    )
+
+
+def errors_by_lead(rows: DataFrame) -> DataFrame:
+    """How far the temperatures of earlier batches were from the value finally held, by lead time in hours.
+
+    Rows are dealt out by station hour once, which serves both the last reading of each batch and the final one."""
+    order = F.struct(*APPLY_ORDER)
+    columns = (*KEY, "batch_start", "temperature_2m", *APPLY_ORDER)
+    forecasts = rows.select(*columns).repartition(*KEY).groupBy(*KEY, "batch_start")
+    forecasts = forecasts.agg(F.max_by("temperature_2m", order).alias("forecast"), F.max(order).alias("read"))
+    final = F.max_by(F.struct("forecast", "batch_start"), "read").over(Window.partitionBy(*KEY))
+    pairs = forecasts.withColumn("final", final).where("batch_start < final.batch_start and forecast is not null and final.forecast is not null")
+    lead = F.floor((epoch_seconds(hour_of("time")) - epoch_seconds_up("batch_start")) / 3600).cast("int")
+    error = F.col("forecast").cast("double") - F.col("final.forecast").cast("double")
+    return pairs.select(lead.alias("lead_hours"), error.alias("error")).groupBy("lead_hours").agg(
+        F.count("*").alias("forecasts"), F.avg("error").alias("mean_error"), F.avg(F.abs("error")).alias("mean_absolute_error"),
+        F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("root_mean_square_error"),
+    )
+
+
+def staging_versions(rows: DataFrame) -> DataFrame:
+    """Every version of every staging row: an unbroken run of writes with the same measures."""
+    order = Window.partitionBy(*KEY).orderBy("load_id")
+    writes = write_of_each_load(rows).withColumn("_before", F.lag(F.struct(*MEASURES)).over(order))
+    begins = F.col("_before").isNull()
+    for m in MEASURES:
+        begins = begins | ~F.col(m).eqNullSafe(F.col(f"_before.{m}"))
+    numbered = writes.withColumn("_version", F.count_if(begins).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    first = [F.min_by(m, "load_id").alias(m) for m in MEASURES]
+    versions = numbered.groupBy(*KEY, "_version").agg(F.min("load_id").alias("from_load"), *first, F.count("*").alias("writes"))
+    to_load = F.lead("from_load").over(Window.partitionBy(*KEY).orderBy("from_load"))
+    return versions.select(*KEY, "from_load", to_load.alias("to_load"), *MEASURES, "writes")
+
+
+def as_of_load(versions: DataFrame, load_id: int) -> DataFrame:
+    """Staging as it stood after this load."""
+    standing = (F.col("from_load") <= load_id) & (F.col("to_load").isNull() | (F.col("to_load") > load_id))
+    return versions.where(standing).select("time", *MEASURES, "city")
+
+
+def displaced_forecasts(rows: DataFrame) -> DataFrame:
+    """Station hours that hold a reading of an older batch than their newest, with the newest one's
+    measures, where these differ."""
+    values = F.struct(*MEASURES, "batch_start")
+    found = rows.groupBy(*KEY).agg(
+        F.max_by(values, F.struct(*APPLY_ORDER)).alias("held"), F.max_by(values, F.struct("batch_start", *APPLY_ORDER)).alias("newest")
+    )
+    differs = F.lit(False)
+    for m in MEASURES:
+        differs = differs | ~F.col(f"held.{m}").eqNullSafe(F.col(f"newest.{m}"))
+    found = found.where(differs & (F.col("held.batch_start") < F.col("newest.batch_start")))
+    return found.select("time", "city", *[f"newest.{m}" for m in MEASURES], "newest.batch_start", F.col("held.batch_start").alias("held_batch_start"))

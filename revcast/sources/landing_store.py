@@ -59,7 +59,7 @@ class LandingStore:
         mine = listed.join(batches.select("prefix"), "prefix", "left_semi").where(F.col("bucket") == self.bucket)
         others = listed.join(mine.select("bucket", "key"), ["bucket", "key"], "left_anti")
         if not mine.isEmpty():
-            self.listing.replace(others.union(mine.where(F.col("key") != marker_key(F.col("prefix")))), days)
+            self.listing.replace(others.unionByName(mine.where(F.col("key") != marker_key(F.col("prefix")))), days)
         report = f"{self.root}/files/{folder}"
         write_csv_objects(rows, f"{self.root}/{folder}/{self.bucket}", ("interval_start", "location_id")).write.parquet(report)
         files = self.spark.read.parquet(report)

@@ -10,7 +10,7 @@ import pytest
 from tests.conftest import tables_dir
 from tests.oracle import assert_same
 
-PLAN_MODULES = ("load_log", "staging", "viewer", "landing", "extract", "ingest", "streams", "uploads")
+PLAN_MODULES = ("load_log", "staging", "viewer", "landing", "extract", "ingest", "streams", "uploads", "history")
 
 
 def _references():
