@@ -28,18 +28,23 @@ BLOCKS = (
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header "
     "hgroup hr html legend li main ol p pre section summary table tbody td tfoot th thead tr ul"
 ).split()
-#: Words in a class, id or role that name a part beside the article.
-SIDE_PARTS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side-?bar|comments?|disqus|respond|cookies?|consent|gdpr|notices?|alert|newsletter|subscribe"
-    r"|signup|share|sharing|social|related|recommended|breadcrumbs?|pagination|menu|nav|navbar|navigation|footer|masthead|popup|modal|overlay|complementary|contentinfo|search)(?:$|[\s_-])"
+#: Words of which names for the parts beside an article are made, in a class, id or role, and those that may stand with them.
+SIDE_WORD = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side-?bar|comments?|disqus|respond|cookies?|consent|gdpr|notices?|alert|newsletter|subscribe"
+    r"|signup|share|sharing|social|related|recommended|breadcrumbs?|pagination|menu|nav|navbar|navigation|footer|masthead|popup|modal|overlay|complementary|contentinfo|search)"
 )
+PLACE_WORD = r"(?:area|articles?|bar|block|bottom|box|buttons?|container|content|form|icons?|inner|items?|left|links?|list|main|page|posts?|right|section|site|slot|stories|top|unit|widget|wrapper|\d+)"
+#: The whole name must be made of them: ``related-links`` is beside the article, ``related-work`` need not be.
+SIDE_PARTS = re.compile(rf"(?:^|\s)(?:{PLACE_WORD}[_-])*{SIDE_WORD}(?:[_-](?:{SIDE_WORD}|{PLACE_WORD}))*(?=\s|$)")
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*+(?:>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+>|[^>]*+(?:>|\Z))",
     re.S,
 )
 ATTRIBUTE = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=/>]|$)|display\s*:\s*none", re.I)
+QUOTED = re.compile(r"\"[^\"]*\"|'[^']*'")
+HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=/>]|$)", re.I)
+NOT_DISPLAYED = re.compile(r"(?:^|\s)style\s*=\s*(?:\"[^\"]*|'[^']*|[^\s>]*)display\s*:\s*none", re.I)
 
 
 #: Class names such as ``has-sidebar`` tell about the page, not about the element's content.
@@ -49,6 +54,8 @@ UNSEEN = RAW | frozenset("noscript template button select svg iframe head".split
 CELLS = frozenset("td th".split())
 TABLE_PARTS = CELLS | frozenset("table caption tr tbody thead tfoot".split())
 ARTICLES = ("article", "main")
+#: Elements whose names tell what they are about, not where they stand.
+NEVER_BESIDE = INLINE | TABLE_PARTS | frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 #: Open elements that a start tag ends, as their end tags may be left out, and those that it doesn't look beyond.
 ENDED_BY = {
     "li": (frozenset(["li"]), frozenset("ul ol menu table td th".split())),
@@ -65,9 +72,9 @@ def is_side_part(name: str, attributes: str, in_article: bool) -> bool:
         return True
     if len(attributes) < 4 or name in ("html", "body", "article", "main"):
         return False
-    if HIDDEN.search(attributes):
+    if HIDDEN.search(QUOTED.sub('""', attributes)) or NOT_DISPLAYED.search(attributes):
         return True
-    values = "" if name in INLINE else " ".join("".join(m) for m in ATTRIBUTE.findall(attributes)).lower()
+    values = "" if name in NEVER_BESIDE else " ".join("".join(m) for m in ATTRIBUTE.findall(attributes)).lower()
     return bool(values and SIDE_PARTS.search(ABOUT_PAGE.sub(" ", values)))
 
 

@@ -2,12 +2,13 @@
 
 Each source is a queue of tokens.  Its target is its share of all tokens, so all
 queues end together and every document is used.  A source earns its share of
-each window; when what it has earned but not yet given (its deficit) reaches a
-quantum, that quantum is placed, and the rest is carried into the next window.
+each window and gives it in one run; what it has earned but not yet given (its
+deficit) is carried into the next window, until it makes up the shortest run allowed.
 
-The sequences are made in segments of many windows, one task each.  How far
-every queue has been used at a segment's start follows from the totals alone, so
-deficits carry over between tasks without any task waiting for another.
+The output is made in segments of many windows, one task each.  How far every queue
+has been used at a segment's start follows from the totals alone, so deficits carry
+over between tasks without any task waiting for another.  Sequences are numbered by their
+place in the whole output, and may begin in one segment and end in the next.
 """
 
 from __future__ import annotations
@@ -32,15 +33,15 @@ class Mixture:
 
     def __init__(self, totals: dict[str, int], length: int, windows: int):
         self.totals, self.total = totals, sum(totals.values())
-        self.segment = length * windows
-        self.largest = max(totals, key=lambda s: (totals[s], s)) if totals else None
+        self.length, self.segment = length, length * windows
 
     def used(self, source: str, segment: int) -> int:
-        """Tokens of ``source`` in all segments before this one.  Rounding goes to the largest source."""
-        at = min(segment * self.segment, self.total)
-        if source != self.largest:
-            return self.totals[source] * at // self.total
-        return at - sum(n * at // self.total for s, n in self.totals.items() if s != source)
+        """Tokens of ``source`` in all segments before this one."""
+        return self.totals[source] * min(segment * self.segment, self.total) // self.total
+
+    def begins(self, segment: int) -> int:
+        """Tokens of all sources in all segments before this one."""
+        return sum(self.used(source, segment) for source in self.totals)
 
     def cuts(self, source: str, start: int, end: int) -> list[tuple[int, int, int]]:
         """(segment, from, to) for the queue positions from ``start`` to ``end``."""
@@ -57,42 +58,49 @@ class Mixture:
         return found
 
 
-def scheduled(counts: np.ndarray, quantum: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def scheduled(counts: np.ndarray, length: int, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The runs of one segment in order: source number, start in its queue, length.
 
-    A source's k-th quantum is due when its share has earned all of it."""
-    source = np.repeat(np.arange(len(counts)), -(-counts // quantum))
-    first = np.concatenate([np.arange(0, n, quantum) for n in counts]) if len(counts) else source
-    end = np.minimum(first + quantum, counts[source])
+    A source's run is its share of a window, and due when the source has earned all of it."""
+    quanta = np.maximum(shortest, -(-counts * length // max(1, counts.sum())))
+    runs = -(-counts // quanta)
+    source = np.repeat(np.arange(len(counts)), runs)
+    first = (np.arange(len(source)) - np.repeat(np.cumsum(runs) - runs, runs)) * quanta[source]
+    end = np.minimum(first + quanta[source], counts[source])
     order = np.lexsort((source, end / counts[source]))
     return source[order], first[order], (end - first)[order]
 
 
-def sequence_starts(total: int, length: int, last: bool) -> np.ndarray:
-    """Where the sequences of a segment begin.  What is left after the last full
-    sequence is cut into powers of two, which need no padding."""
-    starts = list(range(0, total - total % length + 1, length)) if last else list(range(0, total + 1, length))
-    rest = total - starts[-1]
-    while rest:
-        starts.append(starts[-1] + (1 << (rest.bit_length() - 1)))
-        rest = total - starts[-1]
-    return np.array(starts, np.int64)
+def sequences_within(begin: int, end: int, total: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Number and start of every sequence with tokens between two places of the output.  What is left
+    after the last full sequence is cut into powers of two, which need no padding."""
+    full = total // length
+    starts = [n * length for n in range(begin // length, min(full, -(-end // length)))]
+    numbers = [start // length for start in starts]
+    at, number = full * length, full
+    while at < total:
+        size = 1 << ((total - at).bit_length() - 1)
+        if at < end and at + size > begin:
+            starts.append(at)
+            numbers.append(number)
+        at, number = at + size, number + 1
+    return np.array(numbers, np.int64), np.array(starts, np.int64)
 
 
-def pack_documents(documents: DataFrame, vocabulary: str, length: int = 1024, quantum: int = 128, windows: int = 512, end_id: int = 0) -> DataFrame:
+def pack_documents(documents: DataFrame, vocabulary: str, length: int = 1024, shortest: int = 32, windows: int = 512, end_id: int = 0) -> DataFrame:
     """Pack all documents into sequences of at most ``length`` tokens.
 
     ``vocabulary``: path of a byte-level BPE file that every worker can read.
-    ``end_id`` follows each document.  Any stretch of output holds each source's
-    share of all tokens to within about ``quantum`` tokens.  All sequences are full but the last few, whose
-    lengths are powers of two: nothing is padded.
+    ``end_id`` follows each document.  Every sequence holds each source's share of all tokens, but
+    for single runs carried over; sources with less than ``shortest`` tokens a sequence give that many
+    at a time.  All sequences are full but the last few, whose lengths are powers of two: nothing is padded.
 
     Returns one row for each piece: doc_id, source, start (the document's tokens
     before it), length, doc_tokens, sequence_id, offset (tokens before it in its
     sequence) and ids (little-endian unsigned 32-bit integers).  A null text
     counts as empty and gives its end id alone; null sources form one queue;
-    repeated rows are packed as often as they occur; other columns are ignored.
-    An empty table gives no rows.
+    repeated rows are packed as often as they occur, and rows without doc_id like others;
+    other columns are ignored.  An empty table gives no rows.
     """
 
     def queue_up(batches):
@@ -176,18 +184,19 @@ def pack_documents(documents: DataFrame, vocabulary: str, length: int = 1024, qu
 
         counts = pd.Series(row_ids).groupby(rows["source"].to_numpy()).sum().reindex(names).to_numpy()
         queue = np.cumsum(counts) - counts
-        run_source, run_first, run_length = scheduled(counts, quantum)
+        run_source, run_first, run_length = scheduled(counts, length, shortest)
         run_from = queue[run_source] + run_first
         run_at = np.cumsum(run_length) - run_length
 
         # Pieces end where a run, a document or a sequence does.  Runs that continue one another stay whole.
-        total, segment = len(ids), key[0]
-        sequences = sequence_starts(total, length, (segment + 1) * mixture.segment >= mixture.total)
+        total, begin = len(ids), mixture.begins(key[0])
+        numbers, sequences = sequences_within(begin, begin + total, mixture.total, length)
+        sequences -= begin
         by_queue = np.argsort(run_from)
         at_doc = by_queue[np.searchsorted(run_from[by_queue], visible, "right") - 1]
         new_run = np.ones(len(run_at), bool)
         new_run[1:] = run_from[1:] != run_from[:-1] + run_length[:-1]
-        starts = np.unique(np.concatenate([run_at[new_run], run_at[at_doc] + visible - run_from[at_doc], sequences[:-1]]))
+        starts = np.unique(np.concatenate([run_at[new_run], run_at[at_doc] + visible - run_from[at_doc], np.maximum(sequences, 0)]))
         lengths = np.diff(np.append(starts, total))
         run = np.searchsorted(run_at, starts, "right") - 1
         taken = run_from[run] + starts - run_at[run]
@@ -200,7 +209,7 @@ def pack_documents(documents: DataFrame, vocabulary: str, length: int = 1024, qu
             "start": taken - doc_starts[doc],
             "length": lengths,
             "doc_tokens": doc_tokens[doc],
-            "sequence_id": segment * windows + sequence,
+            "sequence_id": numbers[sequence],
             "offset": starts - sequences[sequence],
             "ids": [wide[a : a + n].tobytes() for a, n in zip(taken.tolist(), lengths.tolist(), strict=True)],
         })

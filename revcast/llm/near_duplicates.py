@@ -4,8 +4,9 @@ Each permutation of the shingles gives two signature values, the smallest and
 the largest hash, so half the hashing gives a signature of full length.  Texts
 that agree on a band of values meet in a bucket.  In each bucket the most central
 text is compared with all others, so copies of one text take one comparison each,
-not one for each pair.  Only where this leaves a bucket in several groups do more
-texts follow.  Every link is confirmed on the full shingle sets.
+not one for each pair.  Where this leaves a bucket in several groups, its texts often share a
+common passage and little else.  They meet again at their rarest shingles, of which similar
+texts share at least one.  Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from revcast.llm.support import Memo, join_small, stored, with_null_ids, with_pl
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SEED = 20_240_229
 CHUNK = 1 << 16
+SLOTS = 1 << 18
 
 
 def shingle_hashes(text: str, size: int, words: Memo) -> np.ndarray:
@@ -39,7 +41,7 @@ def shingle_hashes(text: str, size: int, words: Memo) -> np.ndarray:
     return np.unique(total ^ (total >> np.uint64(29)))
 
 
-def min_max(shingles: np.ndarray, permutations: int) -> np.ndarray:
+def min_max(shingles: np.ndarray, permutations: int) -> tuple[np.ndarray, np.ndarray]:
     """The smallest and the largest hash under each permutation."""
     random = np.random.default_rng(SEED)
     flips = random.integers(0, 1 << 63, permutations, np.uint64)[:, None]
@@ -48,7 +50,7 @@ def min_max(shingles: np.ndarray, permutations: int) -> np.ndarray:
     for at in range(0, len(shingles), CHUNK):
         hashes = (shingles[None, at : at + CHUNK] ^ flips) * factors
         low, high = np.minimum(low, hashes.min(axis=1)), np.maximum(high, hashes.max(axis=1))
-    return np.concatenate([low, high])
+    return low, high
 
 
 def word_hashes() -> Memo:
@@ -67,7 +69,8 @@ def signatures(documents: DataFrame, size: int, bands: int, rows: int) -> DataFr
                 if not len(shingles):
                     found.append((doc_id, 0, None, None))
                     continue
-                values = min_max(shingles, bands * rows // 2).reshape(rows, bands)  # a permutation's two values go to different bands
+                low, high = min_max(shingles, bands * rows // 2)
+                values = np.concatenate([low, np.roll(high, 1)]).reshape(rows, bands)  # a permutation's two values go to different bands
                 keys = [xxhash.xxh3_64_intdigest(values[:, b].tobytes(), seed=b) - (1 << 63) for b in range(bands)]
                 found.append((doc_id, len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), keys))
             yield pd.DataFrame(found, columns=["doc_id", "n_shingles", "set_key", "bands"])
@@ -99,6 +102,39 @@ def similar(pairs: DataFrame, documents: DataFrame, size: int, percent: int) ->
     return right.join(shingled.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a").mapInPandas(confirm, "a long, b long")
 
 
+def rare_shingles(documents: DataFrame, ids: DataFrame, size: int, percent: int) -> DataFrame:
+    """id and bucket: the rarest shingles of the texts in ``ids`` (id).
+
+    Of two texts that are similar enough, each has a shingle of the other among any
+    (100 - ``percent``) % and one of its own, so the rarest will do.  How rare shingles are
+    is counted in SLOTS slots by hash; where two share a slot, only the order changes."""
+    texts = join_small(documents.where("text is not null").select("doc_id", "text"), ids.select(F.col("id").alias("doc_id")), ["doc_id"])
+
+    def count(batches):
+        words, total = word_hashes(), np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                total += np.bincount((shingle_hashes(text, size, words) % SLOTS).astype(np.int64), minlength=SLOTS)
+        used = np.flatnonzero(total)
+        yield pd.DataFrame({"slot": used, "n": total[used]})
+
+    counted = texts.select("text").mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    seen = np.zeros(SLOTS, np.int64)
+    seen[counted["slot"]] = counted["n"]
+
+    def rarest(batches):
+        words = word_hashes()
+        for batch in batches:
+            found = []
+            for text in batch["text"]:
+                shingles = shingle_hashes(text, size, words)
+                needed = len(shingles) - -(-percent * len(shingles) // 100) + 1
+                found.append(shingles[np.lexsort((shingles, seen[shingles % SLOTS]))[:needed]].view(np.int64))
+            yield pd.DataFrame({"id": np.repeat(batch["doc_id"].to_numpy(), [len(f) for f in found]), "bucket": np.concatenate([np.zeros(0, np.int64), *found])})
+
+    return texts.mapInPandas(rarest, "id long, bucket long")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """id and root (the smallest id reachable) of every id in ``edges`` (a, b).
 
@@ -135,14 +171,15 @@ def link_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80,
     """
     signed = stored(signatures(documents, size, bands, rows), "signatures")
     # Equal sets first: from here on, one document stands for all its exact copies.
-    exact = signed.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("id"), F.any_value("bands").alias("bands"))
-    members = exact.select("id", F.explode("bands").alias("bucket"))
+    exact = signed.where("set_key is not null and doc_id is not null").groupBy("set_key")
+    exact = exact.agg(F.min("doc_id").alias("id"), F.max("n_shingles").alias("n_shingles"), F.any_value("bands").alias("bands"))
+    members = exact.select("id", "n_shingles", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(members.join(shared, "bucket"), "bucket-members")
     # The text that shares most buckets with most others is the likeliest original of its copies.
     central = members.groupBy("id").agg(F.sum("size").alias("central"))
     members = stored(members.drop("size").join(central, "id").withColumn("root", F.col("id")), "bucket-members")
-    links, compared, hubs_each = None, None, 1
+    links, compared, hubs_each, by_rare = None, None, 1, False
     while True:
         state = members.groupBy("bucket").agg(
             F.count("*").alias("n"), F.min("root").alias("first"), F.max("root").alias("last"), F.max_by("id", F.struct("central", "id")).alias("hub")
@@ -150,13 +187,20 @@ def link_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80,
         state = stored(state.where("first != last").select("bucket", "n", "hub"), "open-buckets")
         if state.isEmpty():
             break
+        if links is not None and not by_rare:
+            mixed = stored(members.join(state, "bucket", "left_semi").select("id", "n_shingles", "central", "root").distinct(), "mixed-texts")
+            keys = stored(rare_shingles(documents, mixed, size, percent).distinct(), "rare-shingles")
+            shared = keys.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
+            members, by_rare = stored(keys.join(shared, "bucket").join(mixed, "id"), "bucket-members"), True
+            continue
         # More hubs each time: a bucket of texts that differ is done after a few turns, however large it is.
         one_in = F.greatest(F.lit(1), F.floor(F.col("n") / hubs_each))
         drawn = F.lit(hubs_each > 1) & (F.pmod(F.xxhash64("id", F.lit(hubs_each)), one_in) == 0)
         members = stored(members.join(state, "bucket").withColumn("is_hub", (F.col("id") == F.col("hub")) | drawn).drop("n", "hub"), "bucket-members")
-        hubs = members.where("is_hub").select("bucket", F.col("id").alias("hub"), F.col("root").alias("hub_root"))
-        # Texts that are known to hang together needn't be compared.
-        met = members.join(hubs, "bucket").where("root != hub_root")
+        hubs = members.where("is_hub").select("bucket", F.col("id").alias("hub"), F.col("root").alias("hub_root"), F.col("n_shingles").alias("hub_shingles"))
+        # Texts that are known to hang together needn't be compared, nor those whose lengths differ too much.
+        alike = 100 * F.least("n_shingles", "hub_shingles") >= percent * F.greatest("n_shingles", "hub_shingles")
+        met = members.join(hubs, "bucket").where((F.col("root") != F.col("hub_root")) & alike)
         pairs = met.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")

@@ -9,7 +9,7 @@ from which score on a text is rejected.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -152,6 +152,50 @@ def rejection_score(histogram: list[tuple[int, int, int]], caution: float) -> fl
     return found
 
 
+@dataclass
+class QualityRules:
+    """The fixed rules, and the forest with its score from which on a text is rejected."""
+
+    min_words: int = 20
+    repeat_percent: int = 30
+    forest: IsolationForest | None = None
+    threshold: float = 0.0
+
+    def base_failed(self, rows):
+        """For a DataFrame of either kind with COUNTS."""
+        return (rows["n_words"] < self.min_words) | (100 * rows["n_repeat_words"] > self.repeat_percent * rows["n_words"])
+
+    def judge(self, rows: pd.DataFrame) -> pd.DataFrame:
+        """base_failed, kept and unusual for rows with COUNTS and SHARES."""
+        failed = self.base_failed(rows)
+        unusual = self.forest.score(rows[SHARES].to_numpy(float)) if self.forest else np.zeros(len(rows))
+        kept = ~failed & (np.floor(unusual * BINS) < round(self.threshold * BINS))
+        return pd.DataFrame({"base_failed": failed, "kept": kept, "unusual": unusual})
+
+    def verdict(self) -> F.Column:
+        """``judge`` for a Spark DataFrame, as one column."""
+
+        @F.pandas_udf("base_failed boolean, kept boolean, unusual double")
+        def verdict(rows: pd.DataFrame) -> pd.DataFrame:
+            return self.judge(rows)
+
+        return verdict(F.struct(*COUNTS, *SHARES))
+
+
+def learn_quality(measured: DataFrame, labels: DataFrame, rules: QualityRules, trees: int = 100, sample: int = 256, caution: float = 20.0) -> QualityRules:
+    """``rules`` with a forest grown from the ``measured`` texts (see ``rule_statistics``), and its threshold."""
+    passed = measured.where(~rules.base_failed(measured))
+    # The sample is stored first, so that only what is in it goes to the driver.
+    grown_from = stored(passed.orderBy(F.xxhash64("doc_id", *COUNTS)).limit(trees * sample).select(*SHARES), "forest-sample").toPandas().to_numpy(float)
+    if not len(grown_from):
+        return rules
+    rules = replace(rules, forest=IsolationForest.fit(grown_from, trees, sample))
+    marks = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").alias("label"))
+    scores = passed.join(marks, "doc_id").select("label", F.floor(rules.verdict()["unusual"] * BINS).alias("bin"))
+    histogram = scores.groupBy("bin").agg(F.sum("label").alias("good"), F.sum(1 - F.col("label")).alias("bad"))
+    return replace(rules, threshold=rejection_score([tuple(r) for r in histogram.collect()], caution))
+
+
 def judge_quality(
     documents: DataFrame, labels: DataFrame, trees: int = 100, sample: int = 256, caution: float = 20.0, min_words: int = 20, repeat_percent: int = 30
 ) -> DataFrame:
@@ -163,32 +207,22 @@ def judge_quality(
     a share of the good documents than to keep as large a share of the bad ones.
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    base_failed, unusual (the forest's score) and kept, one row for each input
+    base_failed, kept and unusual (the forest's score), one row for each input
     row.  A null or empty text has no words, fails the fixed rules and isn't
     kept.  Without usable labels the forest rejects nothing.  Other columns are
     ignored; an empty table gives no rows.
     """
-    measured = stored(
-        rule_statistics(documents).withColumn("base_failed", F.expr(f"n_words < {min_words} or 100 * n_repeat_words > {repeat_percent} * n_words")),
-        "quality-statistics",
-    )
-    passed = measured.where("not base_failed")
-    grown_from = passed.orderBy(F.xxhash64("doc_id", *COUNTS)).limit(trees * sample).select(*SHARES).toPandas().to_numpy(float)
-    if not len(grown_from):
-        return measured.select("doc_id", *COUNTS, "base_failed", F.lit(0.0).alias("unusual"), F.lit(False).alias("kept"))
-    forest = IsolationForest.fit(grown_from, trees, sample)
+    measured = stored(rule_statistics(documents), "quality-statistics")
+    rules = learn_quality(measured, labels, QualityRules(min_words, repeat_percent), trees, sample, caution)
+    return measured.select("doc_id", *COUNTS, rules.verdict().alias("verdict")).select("doc_id", *COUNTS, "verdict.*")
 
-    @F.pandas_udf("double")
-    def unusual(shares: pd.DataFrame) -> pd.Series:
-        return pd.Series(forest.score(shares.to_numpy(float)))
 
-    scored = measured.withColumn("unusual", unusual(F.struct(*SHARES)))
-    marks = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").alias("label"))
-    histogram = (
-        scored.where("not base_failed")
-        .join(marks, "doc_id")
-        .groupBy(F.floor(F.col("unusual") * BINS).alias("bin"))
-        .agg(F.sum("label").alias("good"), F.sum(1 - F.col("label")).alias("bad"))
-    )
-    threshold = rejection_score([tuple(r) for r in histogram.collect()], caution)
-    return scored.select("doc_id", *COUNTS, "base_failed", "unusual", (~F.col("base_failed") & (F.floor(F.col("unusual") * BINS) < round(threshold * BINS))).alias("kept"))
+def without_poor(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows, with all their columns, that ``judge_quality`` keeps."""
+    rules = learn_quality(stored(rule_statistics(documents), "quality-statistics"), labels, QualityRules())
+
+    @F.pandas_udf("boolean")
+    def good(texts: pd.Series) -> pd.Series:
+        return rules.judge(pd.DataFrame([statistics(text) for text in texts], columns=COUNTS + SHARES))["kept"]
+
+    return documents.where(good(F.coalesce("text", F.lit(""))))

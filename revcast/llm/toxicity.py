@@ -17,6 +17,7 @@ import itertools
 import re
 import unicodedata
 from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -218,24 +219,26 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
-def score_toxicity(documents: DataFrame, labels: DataFrame, sample: int = 24_000, landmarks: int = 300, words: int = 20_000) -> DataFrame:
-    """Score every whole text from 0 (clean) to 1 (toxic).
+@dataclass
+class ToxicityModel:
+    """Scores whole texts from 0 (clean) to 1 (toxic)."""
 
-    ``labels``: doc_id and toxic (1 or 0).  The model is trained on at most
-    ``sample`` labelled documents that aren't held out, chosen by a hash of their
-    id, and on ``words`` of their words with the strongest evidence and as many
-    others.  Two thirds train the word scores, the rest what they mean for a document.
+    table: np.ndarray
+    shift: float
+    weights: np.ndarray
 
-    Returns doc_id, held_out, score and predicted (1 from 0.5 on), one row for each
-    input row.  Null and empty texts are scored as texts without a suspicious word.
-    Without labels of both kinds nothing is known and all scores are 0.  Other
-    columns are ignored; an empty table gives no rows.
-    """
+    def scorer(self) -> Callable[[list[str]], np.ndarray]:
+        """A function for one task, which remembers the words it has seen."""
+        own = WordScorer(self.table, self.shift)
+        return lambda texts: 1 / (1 + np.exp(-np.clip(own.worst(texts) @ self.weights[:-1] + self.weights[-1], -30, 30)))
+
+
+def learn_toxicity(documents: DataFrame, labels: DataFrame, sample: int = 24_000, landmarks: int = 300, words: int = 20_000) -> ToxicityModel | None:
+    """The model behind ``score_toxicity``; None without labels of both kinds."""
     marks = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     order = F.xxhash64("doc_id")
     chosen = marks.where(~is_held_out(F.col("doc_id"))).orderBy(order, "doc_id").limit(sample).select("doc_id", "toxic", (F.pmod(order, F.lit(3)) > 0).alias("trains"))
-    plain = with_plain_ids(documents)
-    labelled = stored(join_small(plain.where(F.col("doc_id") != NO_ID), chosen, ["doc_id"]), "labelled-texts")
+    labelled = stored(join_small(with_plain_ids(documents).where(F.col("doc_id") != NO_ID), chosen, ["doc_id"]), "labelled-texts")
 
     def table_of(seen):
         both = list(seen[0].keys() | seen[1].keys())
@@ -258,32 +261,58 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, sample: int = 24_000
     )
     telling = counted.where("toxic > 1").orderBy(F.desc(F.expr("toxic * toxic / (toxic + 10 * clean)")), "word").limit(words)
     others = counted.orderBy(F.xxhash64("word"), "word").limit(words)
-    scorer = None
     evidence = telling.union(others).distinct().toPandas()
-    if (evidence["toxic"] > 0).any() and (evidence["clean"] > 0).any():
-        scorer = train_words(evidence, landmarks)
-        table, shift = scorer.table, scorer.shift
+    if not ((evidence["toxic"] > 0).any() and (evidence["clean"] > 0).any()):
+        return None
+    scorer = train_words(evidence, landmarks)
+    table, shift = scorer.table, scorer.shift
 
     def worst_words(batches):
         own = WordScorer(table, shift)
         for ids, texts in in_chunks(batches):
             yield pd.DataFrame({"doc_id": ids, "worst": list(own.worst(texts))})
 
-    weights = None
-    if scorer is not None:
-        held = labelled.where("not trains")
-        known = held.select("doc_id", "text").mapInPandas(worst_words, "doc_id long, worst array<double>").join(chosen.select("doc_id", "toxic"), "doc_id").toPandas()
-        if known["toxic"].nunique() == 2:
-            weights = logistic(np.array(known["worst"].tolist()), known["toxic"].to_numpy(float))
-    if weights is None:
-        scored = plain.select("doc_id", F.lit(0.0).alias("score"))
-    else:
-
-        def judge(batches):
-            own = WordScorer(table, shift)
-            for ids, texts in in_chunks(batches):
-                yield pd.DataFrame({"doc_id": ids, "score": 1 / (1 + np.exp(-np.clip(own.worst(texts) @ weights[:-1] + weights[-1], -30, 30)))})
-
-        scored = plain.mapInPandas(judge, "doc_id long, score double")
-    scored = with_null_ids(scored)
+    held = labelled.where("not trains")
+    known = held.select("doc_id", "text").mapInPandas(worst_words, "doc_id long, worst array<double>").join(chosen.select("doc_id", "toxic"), "doc_id").toPandas()
+    if known["toxic"].nunique() < 2:
+        return None
+    return ToxicityModel(table, shift, logistic(np.array(known["worst"].tolist()), known["toxic"].to_numpy(float)))
+
+
+def score_toxicity(documents: DataFrame, labels: DataFrame, sample: int = 24_000, landmarks: int = 300, words: int = 20_000) -> DataFrame:
+    """Score every whole text from 0 (clean) to 1 (toxic).
+
+    ``labels``: doc_id and toxic (1 or 0).  The model is trained on at most
+    ``sample`` labelled documents that aren't held out, chosen by a hash of their
+    id, and on ``words`` of their words with the strongest evidence and as many
+    others.  Two thirds train the word scores, the rest what they mean for a document.
+
+    Returns doc_id, held_out, score and predicted (1 from 0.5 on), one row for each
+    input row.  Null and empty texts are scored as texts without a suspicious word.
+    Without labels of both kinds nothing is known and all scores are 0.  Other
+    columns are ignored; an empty table gives no rows.
+    """
+    model = learn_toxicity(documents, labels, sample, landmarks, words)
+
+    def judge(batches):
+        score = model.scorer() if model else lambda texts: np.zeros(len(texts))
+        for ids, texts in in_chunks(batches):
+            yield pd.DataFrame({"doc_id": ids, "score": score(texts)})
+
+    scored = with_null_ids(with_plain_ids(documents).mapInPandas(judge, "doc_id long, score double"))
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def without_toxic(documents: DataFrame, model: ToxicityModel | None) -> DataFrame:
+    """The rows, with all their columns, whose text scores below 0.5."""
+    if model is None:
+        return documents
+
+    @F.pandas_udf("boolean")
+    def clean(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        score = model.scorer()
+        for part in parts:
+            chunks = in_chunks([pd.DataFrame({"doc_id": 0, "text": part})])
+            yield pd.Series(np.concatenate([np.zeros(0, bool), *(score(texts) < 0.5 for _, texts in chunks)]))
+
+    return documents.where(clean(F.coalesce("text", F.lit(""))))

@@ -4,6 +4,7 @@ trips and held-out rows.  All texts, pages and insults are made up for the tests
 import itertools
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -65,7 +66,7 @@ def test_long_texts_encode_in_parts_as_in_one_go(documents, empty):
 
 
 def test_packing_places_every_token_once(documents, empty):
-    pieces = pack_documents(documents.where("doc_id is not null").dropDuplicates(["doc_id"]), vocabulary_path(BYTE_BPE_FILE), length=64, quantum=8, windows=16)
+    pieces = pack_documents(documents.where("doc_id is not null").dropDuplicates(["doc_id"]), vocabulary_path(BYTE_BPE_FILE), length=64, shortest=8, windows=16)
     by_document, by_sequence = {}, {}
     for row in pieces.collect():
         by_document.setdefault(row.doc_id, []).append((row.start, np.frombuffer(row.ids, "<u4").tolist()))
@@ -79,6 +80,21 @@ def test_packing_places_every_token_once(documents, empty):
     assert pack_documents(empty, vocabulary_path(BYTE_BPE_FILE)).count() == 0
 
 
+@pytest.mark.parametrize("sources, shortest", [(20, 8), (3000, 8), (1, 1)])
+def test_sequences_are_full_and_hold_all_sources(spark, sources, shortest):
+    texts = [(i, words(i, 30 + i % 50), f"s{i % sources}") for i in range(max(2000, sources))]
+    rows = pack_documents(spark.createDataFrame(texts, "doc_id long, text string, source string"), vocabulary_path(BYTE_BPE_FILE), length=256, shortest=shortest, windows=8)
+    found = rows.select("sequence_id", "offset", "length", "source", "doc_tokens", "start").toPandas().sort_values(["sequence_id", "offset"])
+    lengths = found.groupby("sequence_id")["length"].sum()
+    assert (found["offset"] == found.groupby("sequence_id")["length"].cumsum() - found["length"]).all()
+    full = lengths.sum() // 256
+    assert (lengths[:full] == 256).all() and lengths.index.tolist() == list(range(len(lengths))) and all(n & (n - 1) == 0 for n in lengths[full:])
+    assert lengths.sum() == found.loc[found["start"] == 0, "doc_tokens"].sum()
+    if sources == 20:
+        in_each = found[found["sequence_id"] < full].groupby(["sequence_id", "source"])["length"].sum().unstack(fill_value=0)
+        assert (in_each > 0).mean().mean() > 0.95 and in_each.to_numpy().max() < 3 * 256 / 20
+
+
 def test_token_files_round_trip(spark, documents, empty):
     path = new_workspace(spark, "token-files")
     write_token_files(documents, vocabulary_path(WORD_BPE_FILE), path)
@@ -215,6 +231,23 @@ def test_only_parts_beside_the_article_are_left_out(page):
     assert text.removeprefix("Links ") == "One two. Three."
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        '<p>See <a title="The hidden valley">this guide</a> first.</p>', '<p title="a hidden gem">A hidden gem.</p>', '<h2 id="search">Search</h2>',
+        '<section class="related-work"><p>Earlier work.</p></section>', '<table id="share-prices"><tr><td>Prices</td></tr></table>', "<p data-x='display: none'>Shown</p>",
+    ],
+)
+def test_words_in_attributes_hide_nothing(part):
+    shown = [text for tag, text in pieces(part) if not tag]
+    assert "".join(shown) == re.sub("<[^>]*>", "", part)
+
+
+@pytest.mark.parametrize("part", ["<p hidden>no</p>", '<div style="color: red; display:none">no</div>', '<div class="x site-footer">no</div>', '<ul class="related-links"><li>no</ul>', '<div class="ad">no</div>'])
+def test_hidden_and_side_parts_are_left_out(part):
+    assert not [text for tag, text in pieces(part) if not tag]
+
+
 def test_hosts_with_many_bad_pages_are_blocked(spark):
     rows = [(i, f"http://{'bad' if i % 2 else 'good'}.example.org/{i}") for i in range(400)] + [(900, None), (901, "no host"), (902, "x://A.example.com?q"), (None, "http://new.example.org")]
     pages = spark.createDataFrame(rows, "page_id long, url string").withColumn("rule", F.lit("x"))
