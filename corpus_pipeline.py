@@ -12,56 +12,48 @@ from pyspark.sql import functions as F
 
 from revcast.llm.mixture_packing import pack_documents
 from revcast.llm.near_duplicates import link_near_duplicates
-from revcast.llm.quality_forest import judge_quality
-from revcast.llm.support import stored
-from revcast.llm.toxicity import score_toxicity
+from revcast.llm.quality_forest import without_poor
+from revcast.llm.support import join_small, stored
+from revcast.llm.toxicity import learn_toxicity, without_toxic
 from revcast.llm.vocabulary import BYTE_BPE_FILE, vocabulary_path
 from revcast.sources.tables import read_table
 
 
-def with_row_keys(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``docs`` stored with a ``row_key``, and the same rows with it as their doc_id:
-    ids may be missing or repeated, so verdicts are given and applied by row."""
-    keyed = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
-    return keyed, keyed.withColumn("doc_id", F.col("row_key"))
-
-
-def labels_by_row(spark: SparkSession, keyed: DataFrame, sf_dir: str, label: str) -> DataFrame:
-    """Each row's label, with the row's key as doc_id."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", label)
-    return keyed.select("doc_id", "row_key").join(labels, "doc_id").select(F.col("row_key").alias("doc_id"), label)
-
-
-def chosen(keyed: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of ``keyed`` that no verdict (row_key, kept) rejects, without their keys."""
-    return keyed.join(verdicts.where("not kept").select("row_key"), "row_key", "left_anti").select(*(c for c in keyed.columns if c != "row_key"))
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that aren't toxic."""
-    keyed, rows = with_row_keys(docs)
-    scored = score_toxicity(rows, labels_by_row(spark, keyed, sf_dir, "toxic"))
-    return chosen(keyed, scored.select(F.col("doc_id").alias("row_key"), (F.col("predicted") == 0).alias("kept")))
+    """Documents that aren't toxic, each row judged by its own text alone.
+
+    Rows without text stay; repeated rows stay or go together; an empty table stays empty."""
+    return without_toxic(docs, learn_toxicity(docs, read_table(spark, sf_dir, "labels").select("doc_id", "toxic")))
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    keyed, rows = with_row_keys(docs)
-    judged = judge_quality(rows, labels_by_row(spark, keyed, sf_dir, "quality"))
-    return chosen(keyed, judged.select(F.col("doc_id").alias("row_key"), "kept"))
+    """Documents that pass the quality rules, each row judged by its own text alone.
+
+    Rows without text go; repeated rows stay or go together; an empty table stays empty."""
+    return without_poor(docs, read_table(spark, sf_dir, "labels").select("doc_id", "quality"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of each group of near duplicates, that with the smallest id, and all others."""
-    keyed, rows = with_row_keys(docs)
-    groups = stored(link_near_duplicates(rows).select(F.col("doc_id").alias("row_key"), "component_id"), "duplicate-groups")
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
-    first = groups.join(keyed.select("doc_id", "row_key"), "row_key").groupBy("component_id").agg(F.min(order)["row_key"].alias("first"))
-    return chosen(keyed, groups.join(first, "component_id").select("row_key", (F.col("row_key") == F.col("first")).alias("kept")))
+    """One row of each group of near duplicates, that with the smallest id, and all others.
+
+    Rows are told apart by a key of their own, so missing and repeated ids do no harm: of repeated
+    rows one stays.  Rows without words are nobody's duplicates.  An empty table stays empty."""
+    key = "row_key"
+    while key in docs.columns:
+        key += "_"
+    keyed = stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
+    groups = stored(link_near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text")).select(F.col("doc_id").alias(key), "component_id"), "duplicate-groups")
+    shared = groups.groupBy("component_id").agg(F.count("*").alias("n")).where("n > 1").select("component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", key)
+    members = stored(groups.join(shared, "component_id").join(keyed.select("doc_id", key), key), "duplicate-rows")
+    first = members.groupBy("component_id").agg(F.min(order)[key].alias(key)).select(key)
+    return join_small(keyed, members.select(key).join(first, key, "left_anti"), [key], "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' tokens in full sequences that each hold the corpus's mixture of sources."""
+    """The documents' tokens in full sequences that each hold the corpus's mixture of sources.
+
+    Rows without text or id are packed like others; an empty table gives no sequences."""
     return pack_documents(docs, vocabulary_path(BYTE_BPE_FILE))
 
 
