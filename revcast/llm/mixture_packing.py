@@ -116,7 +116,7 @@ def pack_documents(documents: DataFrame, vocabulary: str, length: int = 1024, sh
             return {
                 "source": source, "part": part, "first": placed[source] - n, "n": n,
                 "doc_ids": [r[0] for r in rows], "lengths": [len(r[1]) // PACKED.itemsize for r in rows], "ids": b"".join(r[1] for r in rows),
-            }
+            }
 
         for batch in batches:
             ready = []
@@ -161,7 +161,7 @@ def pack_documents(documents: DataFrame, vocabulary: str, length: int = 1024, sh
                         "segment": segment, "source": source, "position": start,
                         "doc_ids": doc_ids[i:j], "lengths": lengths[i:j], "skipped": a - (ends[i] - lengths[i]),
                         "ids": ids[a * PACKED.itemsize : b * PACKED.itemsize],
-                    })
+                    })
             if rows:
                 yield pd.DataFrame(rows)
 
@@ -212,7 +212,7 @@ def pack_documents(documents: DataFrame, vocabulary: str, length: int = 1024, sh
             "sequence_id": numbers[sequence],
             "offset": starts - sequences[sequence],
             "ids": [wide[a : a + n].tobytes() for a, n in zip(taken.tolist(), lengths.tolist(), strict=True)],
-        })
+        })
 
     name = F.when(F.col("source").startswith("="), F.expr("substring(source, 2)"))
     return with_null_ids(

@@ -133,7 +133,7 @@ def find_nearest(embeddings: DataFrame, is_query: Column, k: int = 5, scale: int
         home.select("query_id", "vector").join(bounds, "query_id", "left")
         .mapInPandas(send, "query_id long, vector array<long>, cell int, blocks long")
         .select("query_id", "vector", "cell", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.pmod(F.xxhash64("query_id"), F.lit(chunks)).alias("chunk"))
-    )
+    )
     spread = dealt.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)).cast("array<long>")))
     keys = ["cell", "block", "chunk"]
     best = sent.groupBy(*keys).cogroup(spread.groupBy(*keys)).applyInPandas(solve, found).distinct()

@@ -67,7 +67,7 @@ def statistics(text: str) -> tuple:
         symbols / chars, count_of(raw, CAPITALS) / chars, raw.count(b"!") / chars,
         # A refrain or a repeated heading is ordinary.
         max(0, twice - 2) / len(lines), max(0, repeated - 5 * WINDOW) / len(words), max(0, int(np.bincount(codes).max()) - 5) / len(words),
-    )
+    )
 
 
 def rule_statistics(documents: DataFrame) -> DataFrame:

@@ -150,7 +150,7 @@ def write_token_files(documents: DataFrame, vocabulary: str, path: str, end_id:
             return pd.DataFrame([{
                 "part": part, "block": block, "n_ids": len(ids), "doc_ids": [r[0] for r in held], "n_tokens": sizes,
                 "bits": bits, "offsets": offsets, "crc": zlib.crc32(bits),
-            }])
+            }])
 
         for batch in batches:
             for row in zip(batch["doc_id"].tolist(), batch["ids"].tolist(), strict=True):
