@@ -23,7 +23,9 @@ from revcast.llm.support import Memo, join_small, stored, with_null_ids, with_pl
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SEED = 20_240_229
 CHUNK = 1 << 16
-SLOTS = 1 << 18
+SLOTS = 1 << 20
+#: Texts that a shingle may occur in and still count as rare.
+RARE = 32
 
 
 def shingle_hashes(text: str, size: int, words: Memo) -> np.ndarray:
@@ -103,11 +105,12 @@ def similar(pairs: DataFrame, documents: DataFrame, size: int, percent: int) ->
 
 
 def rare_shingles(documents: DataFrame, ids: DataFrame, size: int, percent: int) -> DataFrame:
-    """id and bucket: the rarest shingles of the texts in ``ids`` (id).
+    """id, bucket, is_rare, common and n_common: the rarest shingles of the texts in ``ids`` (id),
+    with a key and the number of all the common shingles in the text.
 
     Of two texts that are similar enough, each has a shingle of the other among any
     (100 - ``percent``) % and one of its own, so the rarest will do.  How rare shingles are
-    is counted in SLOTS slots by hash; where two share a slot, only the order changes."""
+    is counted in SLOTS slots by hash; where two share a slot, both count as more common."""
     texts = join_small(documents.where("text is not null").select("doc_id", "text"), ids.select(F.col("id").alias("doc_id")), ["doc_id"])
 
     def count(batches):
@@ -126,13 +129,37 @@ def rare_shingles(documents: DataFrame, ids: DataFrame, size: int, percent: int)
         words = word_hashes()
         for batch in batches:
             found = []
-            for text in batch["text"]:
+            for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"], strict=True):
                 shingles = shingle_hashes(text, size, words)
                 needed = len(shingles) - -(-percent * len(shingles) // 100) + 1
-                found.append(shingles[np.lexsort((shingles, seen[shingles % SLOTS]))[:needed]].view(np.int64))
-            yield pd.DataFrame({"id": np.repeat(batch["doc_id"].to_numpy(), [len(f) for f in found]), "bucket": np.concatenate([np.zeros(0, np.int64), *found])})
-
-    return texts.mapInPandas(rarest, "id long, bucket long")
+                often = seen[shingles % SLOTS]
+                taken = np.lexsort((shingles, often))[:needed]
+                common = xxhash.xxh3_64_intdigest(shingles[often > RARE].tobytes()) - (1 << 63)
+                found.append(pd.DataFrame({"id": doc_id, "bucket": shingles[taken].view(np.int64), "is_rare": often[taken] <= RARE, "common": common, "n_common": np.count_nonzero(often > RARE)}))
+            if found:
+                yield pd.concat(found)
+
+    return texts.mapInPandas(rarest, "id long, bucket long, is_rare boolean, common long, n_common long")
+
+
+def pairs_at_rare_shingles(texts: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs (a, b) that join the same ``texts`` (id, n_shingles, root) as all similar pairs do.
+
+    Texts that share a rare shingle are compared, which are few each.  Others can be similar
+    only by their common shingles.  Then each is at least as similar to the shortest text with the
+    other's common shingles, so it is enough to compare texts with the shortest ones, where
+    the number of common shingles allows it."""
+    keys = stored(rare_shingles(documents, texts, size, percent), "rare-shingles")
+    shared = keys.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
+    keys = stored(keys.join(shared, "bucket").join(texts.select("id", "n_shingles", "root"), "id"), "rare-shingles")
+    other = F.struct("n_shingles", "id", "root", "n_common").alias("other")
+    rare, often = keys.where("is_rare").select("bucket", other), keys.where("not is_rare").groupBy("bucket", "common").agg(F.min(other).alias("other"))
+    others = rare.withColumn("by_rare", F.lit(True)).union(often.select("bucket", "other", F.lit(False)))
+    both = F.col("n_shingles") + F.col("other.n_shingles")
+    most = F.when(F.col("by_rare"), F.least("n_shingles", "other.n_shingles")).otherwise(F.least("n_common", "other.n_common"))
+    alike = 100 * most >= percent * (both - most)  # what they can have in common at most
+    met = keys.join(others, "bucket").where((F.col("root") != F.col("other.root")) & alike)
+    return met.select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")).distinct()
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -179,39 +206,18 @@ def link_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80,
     # The text that shares most buckets with most others is the likeliest original of its copies.
     central = members.groupBy("id").agg(F.sum("size").alias("central"))
     members = stored(members.drop("size").join(central, "id").withColumn("root", F.col("id")), "bucket-members")
-    links, compared, hubs_each, by_rare = None, None, 1, False
-    while True:
-        state = members.groupBy("bucket").agg(
-            F.count("*").alias("n"), F.min("root").alias("first"), F.max("root").alias("last"), F.max_by("id", F.struct("central", "id")).alias("hub")
-        )
-        state = stored(state.where("first != last").select("bucket", "n", "hub"), "open-buckets")
-        if state.isEmpty():
-            break
-        if links is not None and not by_rare:
-            mixed = stored(members.join(state, "bucket", "left_semi").select("id", "n_shingles", "central", "root").distinct(), "mixed-texts")
-            keys = stored(rare_shingles(documents, mixed, size, percent).distinct(), "rare-shingles")
-            shared = keys.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
-            members, by_rare = stored(keys.join(shared, "bucket").join(mixed, "id"), "bucket-members"), True
-            continue
-        # More hubs each time: a bucket of texts that differ is done after a few turns, however large it is.
-        one_in = F.greatest(F.lit(1), F.floor(F.col("n") / hubs_each))
-        drawn = F.lit(hubs_each > 1) & (F.pmod(F.xxhash64("id", F.lit(hubs_each)), one_in) == 0)
-        members = stored(members.join(state, "bucket").withColumn("is_hub", (F.col("id") == F.col("hub")) | drawn).drop("n", "hub"), "bucket-members")
-        hubs = members.where("is_hub").select("bucket", F.col("id").alias("hub"), F.col("root").alias("hub_root"), F.col("n_shingles").alias("hub_shingles"))
-        # Texts that are known to hang together needn't be compared, nor those whose lengths differ too much.
-        alike = 100 * F.least("n_shingles", "hub_shingles") >= percent * F.greatest("n_shingles", "hub_shingles")
-        met = members.join(hubs, "bucket").where((F.col("root") != F.col("hub_root")) & alike)
-        pairs = met.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "candidate-pairs")
-        compared = pairs if compared is None else compared.union(pairs)
-        found = stored(similar(pairs, documents, size, percent), "links")
-        links = found if links is None else links.union(found)
-        # Hubs have met everyone in their buckets; buckets that are one component by now are done.
-        members = stored(with_roots(members.where("not is_hub").drop("is_hub"), components(links)), "bucket-members")
-        hubs_each *= 4
-    roots = exact.select("set_key", "id") if links is None else with_roots(exact.select("set_key", "id"), components(links))
+    # In each bucket, the most central text is compared with all others, unless their lengths differ too much.
+    hubs = members.groupBy("bucket").agg(F.max(F.struct("central", "id", "n_shingles")).alias("hub"))
+    alike = 100 * F.least("n_shingles", "hub.n_shingles") >= percent * F.greatest("n_shingles", "hub.n_shingles")
+    met = members.join(hubs, "bucket").where((F.col("id") != F.col("hub.id")) & alike)
+    pairs = stored(met.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct(), "candidate-pairs")
+    links = stored(similar(pairs, documents, size, percent), "links")
+    members = stored(with_roots(members, components(links)), "bucket-members")
+    mixed = members.groupBy("bucket").agg(F.min("root").alias("first"), F.max("root").alias("last")).where("first != last").select("bucket")
+    texts = stored(members.join(mixed, "bucket").select("id", "n_shingles", "root").distinct(), "mixed-texts")
+    more = stored(pairs_at_rare_shingles(texts, documents, size, percent).join(pairs, ["a", "b"], "left_anti"), "candidate-pairs")
+    links = stored(links.union(similar(more, documents, size, percent)), "links")
+    roots = with_roots(exact.select("set_key", "id").withColumn("root", F.col("id")), components(links))
     grouped = signed.join(roots.withColumnRenamed("id", "exact"), "set_key", "left")
-    component = F.coalesce("exact" if links is None else "root", "doc_id")
+    component = F.coalesce("root", "doc_id")
     return grouped.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept"))

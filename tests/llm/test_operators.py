@@ -20,11 +20,13 @@ from revcast.llm.mixture_packing import pack_documents
 from revcast.llm.near_duplicates import link_near_duplicates
 from revcast.llm.nearest_vectors import find_nearest
 from revcast.llm.quality_forest import judge_quality
+from revcast.llm.queries import near_duplicate_groups
 from revcast.llm.token_counts import PieceCounter, count_tokens, piece_scores, pieces_path
 from revcast.llm.token_files import Huffman, code_lengths, read_token_files, write_token_files
 from revcast.llm.toxicity import score_toxicity
 from revcast.llm.vocabulary import BYTE_BPE_FILE, WORD_BPE_FILE, vocabulary_path
 from revcast.sources.tables import new_workspace
+from tests.conftest import tables_dir
 
 DOCUMENTS = "doc_id long, text string, source string, ids string, score double, root long"
 LONG = "".join(random.Random(1).choices("abcde", k=60_000))
@@ -294,3 +296,37 @@ def test_pipeline_judges_rows_with_missing_or_repeated_ids(spark, tmp_path):
     assert sorted(row.text for row in docs.collect()) == sorted([good] * 3 + [other] * 2)
     docs = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
     assert sorted(map(tuple, docs.collect())) == [(5, other), (6, good)]
+
+
+def test_texts_around_a_common_passage_are_told_apart(spark):
+    """Many texts hold one passage, some nearly nothing else; only some of them are near duplicates."""
+    passage, texts = words("passage", 60).split(), {}
+    for i in range(120):
+        own = words(f"own{i // 2}", i % 40 // 2).split()
+        texts[i] = " ".join(([f"odd{i}"] if i % 3 == 0 else []) + own + passage[: 60 - i % 7])
+    sets = {i: {tuple(t.split()[a : a + 4]) for a in range(len(t.split()) - 3)} for i, t in texts.items()}
+    root = {i: i for i in texts}
+    for a, b in itertools.combinations(texts, 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((root[a], root[b]))
+            root = {i: low if r == high else r for i, r in root.items()}
+    found = link_near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), size=4).collect()
+    assert {row.doc_id: row.component_id for row in found} == root and len(set(root.values())) > 10
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_near_duplicates_of_whole_tables(spark, folder):
+    texts = [(r.doc_id, (r.text or "").encode().lower().split()) for r in spark.read.parquet(f"{tables_dir(folder)}/documents.parquet").collect()]
+    sets = {i: {b" ".join(t[a : a + 4]) for a in range(max(1, len(t) - 3))} for i, t in texts if t}
+    holders, root = {}, {i: i for i, _ in texts}
+    for i, shingles in sets.items():
+        for shingle in shingles:
+            holders.setdefault(shingle, set()).add(i)
+    for a in sets:
+        for b in set().union(*(holders[s] for s in sets[a])):
+            if a < b and root[a] != root[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = {i: low if r == high else r for i, r in root.items()}
+    found = near_duplicate_groups(spark, tables_dir(folder))
+    assert found.columns == ["doc_id", "n_shingles", "component_id", "kept"]
+    assert {row.doc_id: row.component_id for row in found.collect()} == root
