@@ -115,7 +115,7 @@ class StoredTable:
         write = uuid.uuid4().hex
         folder = f"{self.path}/data/{WRITE}={write}"
         order = self.key or self.schema.fieldNames()[:2]
-        rows = rows.select(*self.schema.fieldNames(), self._part(rows))
+        rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema], self._part(rows))
         rows.repartitionByRange(PART, *order).write.partitionBy(PART).parquet(folder)
         names = SharedFiles(self.spark, folder).names()
         parts = {unquote(name.removeprefix(f"{PART}=")): [write] for name in names if name.startswith(f"{PART}=")}
