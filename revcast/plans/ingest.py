@@ -9,7 +9,6 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from revcast.operators import batches
 from revcast.operators.loading import prepared_load

@@ -16,7 +16,6 @@ from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 TIMEOUT_SECONDS = 30
 

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from revcast.schemas import CSV_COLUMNS, OBJECTS
 from revcast.sources.files import SharedFiles, open_address
