@@ -24,6 +24,8 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 SEED = 20_240_229
 CHUNK = 1 << 16
 SLOTS = 1 << 20
+#: Counts over this are equally common.
+MOST = (1 << 31) - 1
 #: Texts that a shingle may occur in and still count as rare.
 RARE = 32
 
@@ -121,9 +123,9 @@ def rare_shingles(documents: DataFrame, ids: DataFrame, size: int, percent: int)
         used = np.flatnonzero(total)
         yield pd.DataFrame({"slot": used, "n": total[used]})
 
-    counted = texts.select("text").mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    seen = np.zeros(SLOTS, np.int64)
-    seen[counted["slot"]] = counted["n"]
+    counted = texts.select("text").mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.least(F.sum("n"), F.lit(MOST)).cast("int").alias("n")).toArrow()
+    seen = np.zeros(SLOTS, np.int32)
+    seen[counted["slot"].to_numpy()] = counted["n"].to_numpy()
 
     def rarest(batches):
         words = word_hashes()
