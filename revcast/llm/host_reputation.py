@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from revcast.llm.support import stored
 
+#: Second-level names under which country registries sell domains, as in ``site.co.uk``.
+REGISTRY_NAMES = ("ac", "co", "com", "edu", "go", "gob", "gov", "gouv", "ltd", "mil", "ne", "net", "or", "org", "plc", "sch")
+
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Host: after the first ``://`` up to ``/``, ``?``, ``#`` or the end, A-Z in
@@ -26,6 +29,16 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), path
 
 
+def domain_and_suffix(host: Column) -> tuple[Column, Column]:
+    """The registered domain and the suffix that it is registered under: ``site.org`` and ``org``,
+    ``site.co.uk`` and ``co.uk``."""
+    names = F.split(host, r"\.")
+    n = F.size(names)
+    is_registry = (n > 2) & (F.length(F.get(names, n - 1)) == 2) & F.get(names, n - 2).isin(*REGISTRY_NAMES)
+    length = F.when(is_registry, 2).otherwise(1)
+    return F.array_join(F.slice(names, F.greatest(n - length, F.lit(1)), length + 1), "."), F.array_join(F.slice(names, -length, length), ".")
+
+
 def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Column, Column]:
     """The longest rule that fits, and its verdict; null where none fits.  A rule
     ``host/path`` fits its host and all subdomains, and paths that start with its own."""
@@ -67,12 +80,12 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str], block
     host, path = host_and_path(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
     outcomes = parts.where("host != ''").join(labels.where("bad in (0, 1)").select("page_id", "bad"), "page_id", "left")
-    names = F.split("host", r"\.")
+    domain, suffix = domain_and_suffix(F.col("host"))
     counts = (
         outcomes.groupBy("host")
         .agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).cast("double").alias("bad"))
-        .withColumn("domain", F.array_join(F.slice(names, F.greatest(F.size(names) - 1, F.lit(1)), 2), "."))
-        .withColumn("suffix", F.element_at(names, -1))
+        .withColumn("domain", domain)
+        .withColumn("suffix", suffix)
     )
     hosts = stored(counts, "hosts")
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))

@@ -261,9 +261,10 @@ def test_hosts_with_many_bad_pages_are_blocked(spark):
     assert judge_urls(pages.limit(0), labels, {}).count() == 0
 
 
-def test_hosts_without_labels_are_judged_by_their_domain(spark):
-    sites = ["a.bad.org", "b.bad.org", "c.good.org", "d.good.org"]
-    rows = [(i, f"http://{sites[i % 4]}/{i}") for i in range(400)] + [(900, "http://new.bad.org/"), (901, "http://new.good.org/"), (902, "http://other.org/"), (903, "http://other.net/")]
+@pytest.mark.parametrize("suffix", ["org", "co.uk"])
+def test_hosts_without_labels_are_judged_by_their_domain(spark, suffix):
+    sites = [f"{name}.{suffix}" for name in ("a.bad", "b.bad", "c.good", "d.good")]
+    rows = [(i, f"http://{sites[i % 4]}/{i}") for i in range(400)] + [(900, f"http://new.bad.{suffix}/"), (901, f"http://new.good.{suffix}/"), (902, f"http://other.{suffix}/"), (903, "http://other.net/")]
     labels = spark.range(400).select(F.col("id").alias("page_id"), (F.col("id") % 4 < 2).cast("int").alias("bad"))
     found = {row.page_id: row for row in judge_urls(spark.createDataFrame(rows, "page_id long, url string"), labels, {}).collect()}
     assert [found[i].verdict for i in range(900, 904)] == ["block", "allow", "allow", "allow"]
