@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revcast.functions.timetext import hour_of
+from revcast.operators.ordering import number_rows
 from revcast.schemas import MEASURES
 
 DEFAULT_LIMIT = 2000
@@ -28,12 +29,14 @@ def default_city(slice_: DataFrame) -> DataFrame:
     return slice_.agg(F.min("city").alias("city")).where(F.col("city").isNotNull())
 
 
-def city_choices(slice_: DataFrame) -> DataFrame:
+def city_choices(slice_: DataFrame, bounded: bool = True) -> DataFrame:
     """Distinct non-NULL cities of the slice, numbered from 1 in code point order.
 
-    The slice is bounded by the viewer's limit, so the one ordered window
-    here runs over at most that many cities."""
+    A slice ``bounded`` by the viewer's limit has at most that many cities, which one
+    ordered window numbers.  All cities of a whole table are numbered in parallel."""
     cities = slice_.where(F.col("city").isNotNull()).select("city").distinct()
+    if not bounded:
+        return number_rows(cities, [F.col("city")], "position").withColumn("position", F.col("position").cast("int"))
     return cities.withColumn("position", F.row_number().over(Window.orderBy("city")).cast("int"))
 
 

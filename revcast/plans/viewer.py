@@ -57,7 +57,7 @@ FROM (SELECT DISTINCT city FROM ({_SLICE}) WHERE city IS NOT NULL)
 
 def distinct_cities(spark: SparkSession, tables_dir: str, limit: int | None = serve.DEFAULT_LIMIT) -> DataFrame:
     """The city selector's choices: distinct cities of the loaded slice, numbered."""
-    return serve.city_choices(earliest_n(spark, tables_dir, limit))
+    return serve.city_choices(earliest_n(spark, tables_dir, limit), bounded=limit is not None)
 
 
 DEFAULT_CITY_SQL = f"SELECT min(city) AS city FROM ({_SLICE}) HAVING min(city) IS NOT NULL"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from revcast.functions.payload import hourly_arrays, is_json_object
 from revcast.operators.ordering import number_rows
 from revcast.operators.quality import location_flags
+from revcast.operators.serve import city_choices
 
 
 def test_positions_are_gapless_over_many_partitions(spark):
@@ -37,3 +38,9 @@ def test_names_clash_after_full_case_folding(spark):
     rows = [(i, name, float(i), 1.0) for i, name in enumerate(names)]
     flags = location_flags(spark.createDataFrame(rows, "location_id long, city string, latitude double, longitude double"))
     assert {r.location_id for r in flags.collect() if r.name_clash} == {0, 1, 4, 5}
+
+
+def test_cities_of_a_whole_table_are_numbered_alike(spark):
+    rows = spark.createDataFrame([(c,) for c in ["Rome", "oslo", None, "Århus", "Rome", "", "Bonn"]], "city string")
+    found = [city_choices(rows, bounded).orderBy("position").collect() for bounded in (True, False)]
+    assert found[0] == found[1] and [r.city for r in found[1]] == ["", "Bonn", "Rome", "oslo", "Århus"]
