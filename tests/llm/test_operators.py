@@ -17,7 +17,7 @@ from revcast.llm.bpe_joining import encode_and_decode
 from revcast.llm.host_reputation import judge_urls
 from revcast.llm.main_text import INLINE, extract_main_text, pieces
 from revcast.llm.mixture_packing import pack_documents
-from revcast.llm.near_duplicates import link_near_duplicates
+from revcast.llm.near_duplicates import link_near_duplicates, pairs_at_rare_shingles
 from revcast.llm.nearest_vectors import find_nearest
 from revcast.llm.quality_forest import judge_quality
 from revcast.llm.queries import near_duplicate_groups
@@ -299,6 +299,15 @@ def test_pipeline_judges_rows_with_missing_or_repeated_ids(spark, tmp_path):
     assert sorted(map(tuple, docs.collect())) == [(5, other), (6, good)]
 
 
+@pytest.mark.parametrize("own, met", [(15, 0), (5, 1)])
+def test_texts_meet_only_if_enough_is_left_in_common(spark, own, met):
+    """Of 100 words, ``own`` are in one text only; they are the rarest, so the texts first meet after them."""
+    common = " ".join(f"common{i}" for i in range(100 - own))
+    texts = [(doc_id, f"{common} " + " ".join(f"own{doc_id}x{i}" for i in range(own))) for doc_id in (1, 2)]
+    ids = spark.createDataFrame([(1, 100, 1), (2, 100, 2)], "id long, n_shingles long, root long")
+    assert pairs_at_rare_shingles(ids, spark.createDataFrame(texts, "doc_id long, text string"), 1, 80).count() == met
+
+
 def test_texts_around_a_common_passage_are_told_apart(spark):
     """Many texts hold one passage, some nearly nothing else; only some of them are near duplicates."""
     passage, texts = words("passage", 60).split(), {}
