@@ -2,9 +2,10 @@
 
 A ``(time, city)`` recurs across loads with revised values.  The row staging
 holds after all loads is the last one applied: greatest ``load_id``, then
-``file_key`` (code point order), then ``line_no``.  All reductions here are
-per-key aggregates with map-side partial aggregation; the busy station's rows
-spread over its many hours, so no single key is hot.
+``file_key`` (code point order), then ``line_no``.  Reductions that compare
+texts deal the rows out by key first: they have to sort, and a task's share after
+that is small enough to sort in memory, unlike its part of the input files.  The
+busy station's rows spread over its many hours, so no single key is hot.
 """
 
 from __future__ import annotations
@@ -22,11 +23,18 @@ def apply_order() -> F.Column:
     return F.struct(*[F.col(c) for c in APPLY_ORDER])
 
 
+def dealt(rows: DataFrame, columns, by=KEY) -> DataFrame:
+    """The ``columns`` that a reduction needs, with the rows of each key in one task."""
+    return rows.select(*dict.fromkeys([*by, *columns])).repartition(*by)
+
+
 def last_writes(rows: DataFrame, values=("temperature_2m", "relativehumidity_2m", "weathercode", "load_id"),
-                keys=KEY, order=APPLY_ORDER) -> DataFrame:
-    """One row per key: the values of the last row applied, NULLs kept."""
+                keys=KEY, order=APPLY_ORDER, by=None) -> DataFrame:
+    """One row per key: the values of the last row applied, NULLs kept.
+
+    Rows are dealt out by the keys, or by those in ``by``, where later steps need them so."""
     picked = F.max_by(F.struct(*[F.col(v) for v in values]), F.struct(*[F.col(c) for c in order]))
-    return rows.groupBy(*keys).agg(picked.alias("_w")).select(*keys, *[F.col(f"_w.{v}").alias(v) for v in values])
+    return dealt(rows, (*keys, *values, *order), by or keys).groupBy(*keys).agg(picked.alias("_w")).select(*keys, *[F.col(f"_w.{v}").alias(v) for v in values])
 
 
 def same_values(*cols: str) -> F.Column:
@@ -94,26 +102,31 @@ def out_of_order_loads(rows: DataFrame) -> DataFrame:
     )
 
 
-def write_of_each_load(rows: DataFrame, values=MEASURES) -> DataFrame:
+def write_of_each_load(rows: DataFrame, keys=KEY, by=KEY) -> DataFrame:
     """What each load wrote: its last reading of every (time, city)."""
-    return last_writes(rows, values, ("load_id", *KEY), ("file_key", "line_no"))
+    return last_writes(rows, MEASURES, ("load_id", *keys), ("file_key", "line_no"), by)
 
 
 def summary_as_of_each_load(rows: DataFrame) -> DataFrame:
     """The daily summary of a day and city as it stood after every load that touched it.
 
-    A written value stands for the loads from its own up to that which replaces it, so it is copied to
-    those of the day's loads; a day has few hours, so the copies stay in proportion to the readings."""
-    writes = write_of_each_load(rows)
-    replaced = F.lead("load_id").over(Window.partitionBy(*KEY).orderBy("load_id"))
-    writes = writes.withColumn("date", day_of("time")).withColumn("replaced", replaced)
-    loads = writes.groupBy("date", "city").agg(F.collect_set("load_id").alias("loads"))
-    standing = F.filter("loads", lambda load: (load >= F.col("load_id")) & (F.col("replaced").isNull() | (load < F.col("replaced"))))
-    held = writes.join(loads, ["date", "city"]).select(F.explode(standing).alias("load_id"), "date", "city", *MEASURES)
-    return held.groupBy("load_id", "date", "city").agg(
-        F.avg("temperature_2m").alias("avg_temperature"), F.min("temperature_2m").alias("min_temperature"),
+    The loads of a day and city are numbered.  A written value stands for those from its own up to that which
+    replaces it, so it is copied to each; a day has few hours, so the copies stay in proportion to the readings.
+    All steps work on the rows of a day and city, which are dealt out once."""
+    day = ("date", "city")
+    dated = rows.withColumn("date", day_of("time")).dropna(subset=["load_id", *day])
+    writes = write_of_each_load(dated, (*day, "time"), day)
+    writes = writes.withColumn("number", F.dense_rank().over(Window.partitionBy(*day).orderBy("load_id")))
+    replaced = F.lead("number").over(Window.partitionBy(*day, "time").orderBy("load_id"))
+    last = F.max("number").over(Window.partitionBy(*day))
+    writes = writes.withColumn("until", F.coalesce(replaced - 1, last))
+    held = writes.select(*day, *MEASURES, "load_id", "number", F.explode(F.sequence("number", "until")).alias("load"))
+    own = F.max(F.when(F.col("load") == F.col("number"), F.col("load_id"))).alias("load_id")
+    summaries = held.groupBy(*day, "load").agg(
+        own, F.avg("temperature_2m").alias("avg_temperature"), F.min("temperature_2m").alias("min_temperature"),
         F.max("temperature_2m").alias("max_temperature"), F.avg("relativehumidity_2m").alias("avg_humidity"),
     )
+    return summaries.select("load_id", *day, "avg_temperature", "min_temperature", "max_temperature", "avg_humidity")
 
 
 def errors_by_lead(rows: DataFrame) -> DataFrame:
@@ -121,8 +134,7 @@ def errors_by_lead(rows: DataFrame) -> DataFrame:
 
     Rows are dealt out by station hour once, which serves both the last reading of each batch and the final one."""
     order = F.struct(*APPLY_ORDER)
-    columns = (*KEY, "batch_start", "temperature_2m", *APPLY_ORDER)
-    forecasts = rows.select(*columns).repartition(*KEY).groupBy(*KEY, "batch_start")
+    forecasts = dealt(rows, ("batch_start", "temperature_2m", *APPLY_ORDER)).groupBy(*KEY, "batch_start")
     forecasts = forecasts.agg(F.max_by("temperature_2m", order).alias("forecast"), F.max(order).alias("read"))
     final = F.max_by(F.struct("forecast", "batch_start"), "read").over(Window.partitionBy(*KEY))
     pairs = forecasts.withColumn("final", final).where("batch_start < final.batch_start and forecast is not null and final.forecast is not null")
