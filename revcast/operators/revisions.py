@@ -166,13 +166,17 @@ def as_of_load(versions: DataFrame, load_id: int) -> DataFrame:
     return versions.where(standing).select("time", *MEASURES, "city")
 
 
-def displaced_forecasts(rows: DataFrame) -> DataFrame:
-    """Station hours that hold a reading of an older batch than their newest, with the newest one's
-    measures, where these differ."""
+def held_and_newest(rows: DataFrame) -> DataFrame:
+    """The measures and the batch of each station hour's last reading (``held``), and of its newest batch's (``newest``)."""
     values = F.struct(*MEASURES, "batch_start")
-    found = rows.groupBy(*KEY).agg(
+    return dealt(rows, (*MEASURES, "batch_start", *APPLY_ORDER)).groupBy(*KEY).agg(
         F.max_by(values, F.struct(*APPLY_ORDER)).alias("held"), F.max_by(values, F.struct("batch_start", *APPLY_ORDER)).alias("newest")
     )
+
+
+def displaced_forecasts(found: DataFrame) -> DataFrame:
+    """Station hours of ``held_and_newest`` that hold a reading of an older batch than their newest, with
+    the newest one's measures, where these differ."""
     differs = F.lit(False)
     for m in MEASURES:
         differs = differs | ~F.col(f"held.{m}").eqNullSafe(F.col(f"newest.{m}"))

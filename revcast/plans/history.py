@@ -108,10 +108,12 @@ def restore_newest_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Put the newest batch's values back where a late load of an older one overwrote them.
 
     Returns the station hours restored; staging takes them in one step, then the models follow."""
-    readings = read_table(spark, tables_dir, "readings")
-    table = seeded_staging(spark, "restore_newest_forecasts", revisions.last_writes(readings, MEASURES))
+    compared = new_workspace(spark, "held_and_newest")
+    revisions.held_and_newest(read_table(spark, tables_dir, "readings")).write.parquet(compared)
+    found = spark.read.parquet(compared)
+    table = seeded_staging(spark, "restore_newest_forecasts", found.select(*KEY, *[f"held.{m}" for m in MEASURES]))
     displaced = f"{table.path}-restored"
-    revisions.displaced_forecasts(readings).write.parquet(displaced)
+    revisions.displaced_forecasts(found).write.parquet(displaced)
     restored = spark.read.parquet(displaced)
     upsert_into(table, restored)
     _rebuild_models(spark, table)
