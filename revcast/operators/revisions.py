@@ -46,7 +46,7 @@ def same_values(*cols: str) -> F.Column:
 def revision_history(rows: DataFrame) -> DataFrame:
     """Per (time, city): loads and readings, first and last temperature, spread, changed."""
     order = apply_order()
-    return rows.groupBy(*KEY).agg(
+    return dealt(rows, (*MEASURES, *APPLY_ORDER)).groupBy(*KEY).agg(
         F.count_distinct("load_id").alias("loads"),
         F.count(F.lit(1)).alias("readings"),
         F.min_by("temperature_2m", order).alias("first_temperature"),

@@ -30,7 +30,7 @@ def plan(rows) -> str:
 
 @pytest.mark.parametrize(
     "reduce",
-    [revisions.last_writes, revisions.held_and_newest,
+    [revisions.last_writes, revisions.revision_history, revisions.held_and_newest,
      revisions.summary_as_of_each_load],
 )
 def test_rows_are_dealt_out_once_and_sorted_after_that(readings, reduce):
