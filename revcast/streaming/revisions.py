@@ -3,9 +3,8 @@ summary over them, kept up to date micro-batch by micro-batch.
 
 State is the winners table: one row per (time, city) with the values and
 the apply order (load_id, file_key, line_no) of its current winner,
-partitioned by the day text of ``time``.  A micro-batch reduces its own rows
-to one per key, then merges them with the stored winners of the days it
-touches; the larger apply order wins, so replays and late rows are handled
+partitioned by the day text of ``time``.  A micro-batch is merged with the
+stored winners of the days it touches; the larger apply order wins, so replays and late rows are handled
 by the same rule.
 """
 
@@ -48,10 +47,9 @@ def daily_table(spark: SparkSession, path: str) -> StoredTable:
 
 def merge_winners(table: StoredTable, batch: DataFrame) -> list[str]:
     """Merge a micro-batch of readings into the winners table; return the days touched."""
-    incoming = last_writes(batch, values=WINNER_VALUES)
-    days = table.parts_in(incoming)
+    days = table.parts_in(batch)
     if days:
-        merged = last_writes(table.rows(days).unionByName(incoming), values=WINNER_VALUES)
+        merged = last_writes(table.rows(days).unionByName(batch.select(*KEY, *WINNER_VALUES)), values=WINNER_VALUES)
         table.replace(merged, days)
     return days
 
