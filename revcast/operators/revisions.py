@@ -70,17 +70,13 @@ def repeated_deliveries(rows: DataFrame) -> DataFrame:
     """(load_id, file_key) groups holding exactly repeated rows.
 
     Rows equal in (load_id, file_key, line_no) are whole copies of each other,
-    so distinct rows are distinct line numbers.  One shuffle on
-    (load_id, file_key) serves both aggregation levels."""
-    per_line = (
-        rows.select("load_id", "file_key", "line_no")
-        .repartition("load_id", "file_key")
-        .groupBy("load_id", "file_key", "line_no")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    per_file = per_line.groupBy("load_id", "file_key").agg(
-        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
-    )
+    so distinct rows are distinct line numbers.  They are counted in line order, so
+    that no task has to remember the lines it has met."""
+    file = ("load_id", "file_key")
+    before = F.lag("line_no").over(Window.partitionBy(*file).orderBy("line_no"))
+    first = F.row_number().over(Window.partitionBy(*file).orderBy("line_no")) == 1
+    lines = dealt(rows, ("line_no",), file).withColumn("_new", first | ~F.col("line_no").eqNullSafe(before))
+    per_file = lines.groupBy(*file).agg(F.count("*").alias("rows"), F.count_if("_new").alias("distinct_rows"))
     return per_file.withColumn("repeated_rows", F.col("rows") - F.col("distinct_rows")).where("repeated_rows > 0")
 
 

@@ -30,7 +30,7 @@ def plan(rows) -> str:
 
 @pytest.mark.parametrize(
     "reduce",
-    [revisions.last_writes, revisions.revision_history, revisions.held_and_newest,
+    [revisions.last_writes, revisions.revision_history, revisions.held_and_newest, revisions.repeated_deliveries,
      revisions.summary_as_of_each_load],
 )
 def test_rows_are_dealt_out_once_and_sorted_after_that(readings, reduce):
@@ -45,3 +45,7 @@ def test_versions_need_one_deal(readings):
 def test_summary_after_each_load(readings):
     found = revisions.summary_as_of_each_load(readings).select("load_id", "avg_temperature", "min_temperature", "max_temperature")
     assert sorted(map(tuple, found.collect())) == [(1, 2.0, 1.0, 3.0), (2, 4.0, 3.0, 5.0), (3, 6.0, 3.0, 10.0)]
+
+
+def test_repeated_lines_are_counted(readings):
+    assert [tuple(row) for row in revisions.repeated_deliveries(readings).collect()] == [(1, "a", 3, 2, 1)]
