@@ -129,7 +129,9 @@ class StoredTable:
             missing = missing | F.col(name).isNull()
         if required and not rows.where(missing).isEmpty():
             raise LoadRejected(f"rows for {self.path} without {' or '.join(required)}")
-        if self.key and not rows.groupBy(*self.key).count().where("count > 1").isEmpty():
+        # Hashes are quicker to compare than keys; these need a look only if two hashes agree.
+        hashes = rows.select(F.xxhash64(*self.key).alias("hash")).repartition("hash").groupBy("hash") if self.key else None
+        if self.key and not hashes.count().where("count > 1").isEmpty() and not rows.groupBy(*self.key).count().where("count > 1").isEmpty():
             raise LoadRejected(f"rows for {self.path} with a repeated {', '.join(self.key)}")
 
     def replace(self, rows: DataFrame, parts: list[str] | None = None, marks: dict | None = None) -> None:
