@@ -14,11 +14,10 @@ def default_tiebreak() -> tuple[Column, ...]:
 
 
 def keep_first(df: DataFrame, keys, order: tuple[Column, ...]) -> DataFrame:
-    """One row per key: the first by ``order``.  Catalyst adds a partial
-    group limit before the shuffle, so at most one row per key per map task
-    is shuffled."""
+    """One row per key: the first by ``order``.  Rows are dealt out by key before
+    they are sorted, so that a task sorts its share of them, not its part of the input."""
     w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    return df.repartition(*keys).withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
 def deduplicated(hourly: DataFrame, tiebreak: tuple[Column, ...] | None = None) -> DataFrame:

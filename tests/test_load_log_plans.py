@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from revcast.operators import revisions
+from revcast.operators import models, revisions
 
 # Made up for the test: load 2 revises one hour, load 3 only adds one, and a line of load 1 comes twice.
 READINGS = [
@@ -31,7 +31,7 @@ def plan(rows) -> str:
 @pytest.mark.parametrize(
     "reduce",
     [revisions.last_writes, revisions.revision_history, revisions.held_and_newest, revisions.repeated_deliveries,
-     revisions.summary_as_of_each_load],
+     revisions.summary_as_of_each_load, models.deduplicated],
 )
 def test_rows_are_dealt_out_once_and_sorted_after_that(readings, reduce):
     above, *below = plan(reduce(readings)).split("Exchange")
