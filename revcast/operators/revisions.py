@@ -23,18 +23,21 @@ def apply_order() -> F.Column:
     return F.struct(*[F.col(c) for c in APPLY_ORDER])
 
 
-def dealt(rows: DataFrame, columns, by=KEY) -> DataFrame:
+def dealt(rows: DataFrame, columns, by=KEY, in_ranges: bool = False) -> DataFrame:
     """The ``columns`` that a reduction needs, with the rows of each key in one task."""
-    return rows.select(*dict.fromkeys([*by, *columns])).repartition(*by)
+    rows = rows.select(*dict.fromkeys([*by, *columns]))
+    return rows.repartitionByRange(*by) if in_ranges else rows.repartition(*by)
 
 
 def last_writes(rows: DataFrame, values=("temperature_2m", "relativehumidity_2m", "weathercode", "load_id"),
-                keys=KEY, order=APPLY_ORDER, by=None) -> DataFrame:
+                keys=KEY, order=APPLY_ORDER, by=None, in_ranges: bool = False) -> DataFrame:
     """One row per key: the values of the last row applied, NULLs kept.
 
-    Rows are dealt out by the keys, or by those in ``by``, where later steps need them so."""
+    Rows are dealt out by the keys, or by those in ``by``, where later steps need them so.  With
+    ``in_ranges`` each task gets a range of the keys, as a stored table wants them."""
     picked = F.max_by(F.struct(*[F.col(v) for v in values]), F.struct(*[F.col(c) for c in order]))
-    return dealt(rows, (*keys, *values, *order), by or keys).groupBy(*keys).agg(picked.alias("_w")).select(*keys, *[F.col(f"_w.{v}").alias(v) for v in values])
+    rows = dealt(rows, (*keys, *values, *order), by or keys, in_ranges)
+    return rows.groupBy(*keys).agg(picked.alias("_w")).select(*keys, *[F.col(f"_w.{v}").alias(v) for v in values])
 
 
 def same_values(*cols: str) -> F.Column:

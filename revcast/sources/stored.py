@@ -108,15 +108,16 @@ class StoredTable:
             wanted = wanted | ((F.col(WRITE) == write) & F.col(PART).isin(sorted(of_write)))
         return found.where(wanted).select(*self.schema.fieldNames())
 
-    def _written(self, rows: DataFrame) -> dict[str, list[str]]:
+    def _written(self, rows: DataFrame, in_ranges: bool = False) -> dict[str, list[str]]:
         """Write ``rows``, check them, and return the partitions they form.
 
-        A task takes a range of rows, so that large partitions are split and small ones share a task."""
+        A task takes a range of rows, so that large partitions are split and small ones share a task.
+        Rows that come ``in_ranges`` stay in the tasks they are in."""
         write = uuid.uuid4().hex
         folder = f"{self.path}/data/{WRITE}={write}"
         order = self.key or self.schema.fieldNames()[:2]
         rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema], self._part(rows))
-        rows.repartitionByRange(PART, *order).write.partitionBy(PART).parquet(folder)
+        (rows if in_ranges else rows.repartitionByRange(PART, *order)).write.partitionBy(PART).parquet(folder)
         names = SharedFiles(self.spark, folder).names()
         parts = {unquote(name.removeprefix(f"{PART}=")): [write] for name in names if name.startswith(f"{PART}=")}
         self._check(self._read(parts))
@@ -134,11 +135,12 @@ class StoredTable:
         if self.key and not hashes.count().where("count > 1").isEmpty() and not rows.groupBy(*self.key).count().where("count > 1").isEmpty():
             raise LoadRejected(f"rows for {self.path} with a repeated {', '.join(self.key)}")
 
-    def replace(self, rows: DataFrame, parts: list[str] | None = None, marks: dict | None = None) -> None:
+    def replace(self, rows: DataFrame, parts: list[str] | None = None, marks: dict | None = None, in_ranges: bool = False) -> None:
         """Put ``rows`` in place of the partitions ``parts`` (all, if None); those without
-        rows become empty.  ``marks`` are remembered in the same step."""
+        rows become empty.  ``marks`` are remembered in the same step.  ``in_ranges`` says that each
+        task already holds a range of the rows, in the order of the partitions."""
         state = self._state()
-        written = self._written(rows)
+        written = self._written(rows, in_ranges)
         kept = {} if parts is None else {part: writes for part, writes in state["parts"].items() if part not in set(parts)}
         if both := set(kept) & set(written):
             raise ValueError(f"rows for partitions that aren't replaced: {sorted(both)[:3]}")

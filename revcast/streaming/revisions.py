@@ -49,8 +49,9 @@ def merge_winners(table: StoredTable, batch: DataFrame) -> list[str]:
     """Merge a micro-batch of readings into the winners table; return the days touched."""
     days = table.parts_in(batch)
     if days:
-        merged = last_writes(table.rows(days).unionByName(batch.select(*KEY, *WINNER_VALUES)), values=WINNER_VALUES)
-        table.replace(merged, days)
+        # Ranges of (time, city) are ranges of days too, so the rows are moved once for both the merge and the write.
+        merged = last_writes(table.rows(days).unionByName(batch.select(*KEY, *WINNER_VALUES)), values=WINNER_VALUES, in_ranges=True)
+        table.replace(merged, days, in_ranges=True)
     return days
 
 

@@ -20,7 +20,7 @@ from revcast.plans.staging_store import seeded_staging, upsert_into
 from revcast.sources.landing import read_object_folders
 from revcast.sources.tables import read_table, read_table_stream
 from revcast.streaming.responses import flatten_stream
-from revcast.streaming.revisions import keep_last_writes
+from revcast.streaming.revisions import WINNERS, keep_last_writes, merge_winners, winners_table
 from tests.conftest import tables_dir
 from tests.oracle import normalized
 
@@ -144,3 +144,22 @@ def test_response_without_status_blocks_the_commit(spark):
               "interval_end timestamp_ntz, fetched_at timestamp_ntz, http_status int, body string")
     status = resp.interval_status(spark.createDataFrame(rows, schema)).collect()
     assert [(r.stations, r.succeeded, r.failed, r.committed) for r in status] == [(2, 1, 1, False)]
+
+
+
+def test_merged_winners_are_moved_once(spark, monkeypatch):
+    # Made-up readings of two days.
+    rows = [(f"2024-01-0{1 + n % 2}T00:00", "Rome", float(n), None, None, n, "f", 1) for n in range(6)]
+    readings = spark.createDataFrame(rows, WINNERS)
+    moves = []
+    for name in ("repartition", "repartitionByRange"):
+        def noted(self, *by, method=getattr(type(readings), name)):
+            moves.append(by)
+            return method(self, *by)
+
+        monkeypatch.setattr(type(readings), name, noted)
+    table = winners_table(spark, tempfile.mkdtemp(prefix="revcast-winners-"))
+    table.create_if_absent()
+    assert merge_winners(table, readings) == ["p2024-01-01", "p2024-01-02"]
+    assert moves == [("time", "city"), ("hash",)]
+    assert sorted((row.time, row.load_id) for row in table.rows().collect()) == [("2024-01-01T00:00", 4), ("2024-01-02T00:00", 5)]
