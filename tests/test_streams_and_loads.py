@@ -11,6 +11,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from revcast.functions.timetext import hour_of
 from revcast.operators import batches, revisions
 from revcast.operators import responses as resp
 from revcast.operators.loading import LoadRejected
@@ -163,3 +164,13 @@ def test_merged_winners_are_moved_once(spark, monkeypatch):
     assert merge_winners(table, readings) == ["p2024-01-01", "p2024-01-02"]
     assert moves == [("time", "city"), ("hash",)]
     assert sorted((row.time, row.load_id) for row in table.rows().collect()) == [("2024-01-01T00:00", 4), ("2024-01-02T00:00", 5)]
+
+
+def test_hours_are_read_with_one_pattern_match(spark):
+    good = {"2024-02-29T23:59": dt.datetime(2024, 2, 29, 23, 59), "2024-03-31 02:30": dt.datetime(2024, 3, 31, 2, 30)}
+    bad = ["2023-02-29T00:00", "2024-01-01T24:00", "2024-01-01T10:60", "2024-01-01", "2024-1-01T00:00", "2024-01-01T00:00:00", "2024-01-01T00:00Z", " 2024-01-01T00:00", "", None]
+    texts = spark.createDataFrame([(text,) for text in [*good, *bad]], "time string")
+    read = texts.select("time", hour_of("time", strict=False).alias("hour"))
+    assert {row.time: row.hour for row in read.collect()} == good | dict.fromkeys(bad)
+    plan = read._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("rlike") + plan.count("regexp") == 1
