@@ -70,6 +70,13 @@ def committed_rows(objects: DataFrame) -> DataFrame:
     return typed_rows(rows, (*BATCH, "key", "line_no", "committed_at", "late"))
 
 
+def of_other_batches(rows: DataFrame, touched: DataFrame) -> DataFrame:
+    """The rows that don't come from the batches ``touched``.
+
+    Rows stored before the stream began have no batch.  They aren't joined, as a join would bring them all to one task."""
+    return rows.where("prefix is null").unionByName(rows.where("prefix is not null").join(touched, BATCH, "left_anti"))
+
+
 class LandingStream:
     """The tables of one landing stream under ``root``.
 
@@ -126,7 +133,7 @@ class LandingStream:
         days = before.join(touched, BATCH, "left_semi").union(reached).select(F.explode("days")).distinct()
         days = [f"p{row[0]}" for row in days.collect()]
         if days:
-            others = self.contributions.rows(days).join(touched, BATCH, "left_anti")
+            others = of_other_batches(self.contributions.rows(days), touched)
             self.contributions.replace(others.unionByName(winners), days)
             self.staging.replace(last_writes(self.contributions.rows(days), (*MEASURES, "late"), order=COMMIT_ORDER), days)
             if self.refresh:

@@ -20,6 +20,7 @@ from revcast.plans.ingest import load_chosen_batches
 from revcast.plans.staging_store import seeded_staging, upsert_into
 from revcast.sources.landing import read_object_folders
 from revcast.sources.tables import read_table, read_table_stream
+from revcast.streaming.landing import of_other_batches
 from revcast.streaming.responses import flatten_stream
 from revcast.streaming.revisions import WINNERS, keep_last_writes, merge_winners, winners_table
 from tests.conftest import tables_dir
@@ -147,6 +148,20 @@ def test_response_without_status_blocks_the_commit(spark):
     assert [(r.stations, r.succeeded, r.failed, r.committed) for r in status] == [(2, 1, 1, False)]
 
 
+def test_rows_without_a_batch_are_not_brought_to_one_task(spark):
+    batch = "bucket string, prefix string"
+    stored = spark.range(0, 4000, 1, 4).selectExpr("CAST(NULL AS STRING) bucket", "CAST(NULL AS STRING) prefix", "id")
+    rows = stored.union(spark.createDataFrame([("b", "1@2", -1), ("b", "2@3", -2)], f"{batch}, id long"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = of_other_batches(rows, spark.createDataFrame([("b", "1@2")], batch)).select("id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(row.id for row in kept) == [-2, *range(4000)]
+    tasks = [row.task for row in kept]
+    assert max(map(tasks.count, set(tasks))) <= 1001
+
 
 def test_merged_winners_are_moved_once(spark, monkeypatch):
     # Made-up readings of two days.
